@@ -29,10 +29,10 @@ from tablescope.functions.columns import (
 )
 from tablescope.functions.quantiles import DEFAULT_DISTINCT_LIMIT, frequency_table, grouped_quantiles
 
-_NULL_D = F.lit(None).cast("double")
-_NULL_L = F.lit(None).cast("long")
-_NULL_B = F.lit(None).cast("boolean")
-_NULL_I = F.lit(None).cast("int")
+
+
+def _null_double() -> Column:
+    return F.lit(None).cast("double")
 
 
 def column_stats(df: DataFrame, by: Sequence[str] = (), names: Sequence[str] | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def column_stats(df: DataFrame, by: Sequence[str] = (), names: Sequence[str] | N
         structs.append(
             F.struct(
                 F.lit(i).alias("position"),
-                (numeric_value(df, f.name) if role == "numeric" else _NULL_D).alias("x"),
+                (numeric_value(df, f.name) if role == "numeric" else _null_double()).alias("x"),
                 (text_form(df, f.name) if role in ("categorical", "temporal") else F.lit(None).cast("string")).alias("t"),
                 is_missing(df, f.name).alias("m"),
             )
@@ -112,14 +112,14 @@ def corrected_skewness(n: Column, g1: Column, constant: Column) -> Column:
     """Adjusted Fisher-Pearson skewness; null for n < 3, 0 for a constant column."""
     nd = n.cast("double")
     adj = g1 * F.sqrt(nd * (nd - 1)) / (nd - 2)
-    return F.when(n < 3, _NULL_D).when(constant, F.lit(0.0)).otherwise(adj)
+    return F.when(n < 3, _null_double()).when(constant, F.lit(0.0)).otherwise(adj)
 
 
 def corrected_kurtosis(n: Column, g2: Column, constant: Column) -> Column:
     """Bias-corrected excess kurtosis; null for n < 4, 0 for a constant column."""
     nd = n.cast("double")
     adj = ((nd + 1) * g2 + 6) * (nd - 1) / ((nd - 2) * (nd - 3))
-    return F.when(n < 4, _NULL_D).when(constant, F.lit(0.0)).otherwise(adj)
+    return F.when(n < 4, _null_double()).when(constant, F.lit(0.0)).otherwise(adj)
 
 
 def with_moments(stats: DataFrame) -> DataFrame:
@@ -157,7 +157,7 @@ def long_values(df: DataFrame, names: Sequence[str], by: Sequence[str] = (), ext
     keep = [col(c) for c in list(by) + list(extra)]
     if not structs:
         return df.select(*keep, F.lit(0).alias("position"), F.lit("").alias("column_name"),
-                         _NULL_D.alias("value")).limit(0)
+                         _null_double().alias("value")).limit(0)
     return df.select(*keep, F.inline(F.array(*structs))).where(F.col("value").isNotNull())
 
 
