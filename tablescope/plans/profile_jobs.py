@@ -216,3 +216,17 @@ def distribution_type_job(spark, data_dir):
 
 def normality_test_job(spark, data_dir):
     return distribution.normality_test(_t(spark, data_dir, "homes"), ["neighborhood"])
+
+
+def profile_report_job(spark, data_dir):
+    from tablescope.plans import report
+    from tablescope.sources.storage import run_folder
+
+    return report.profile_report(_t(spark, data_dir), run_folder(spark, "profile_report"))
+
+
+def full_report_job(spark, data_dir):
+    from tablescope.plans import report
+    from tablescope.sources.storage import run_folder
+
+    return report.full_report(_t(spark, data_dir), run_folder(spark, "full_report"))
