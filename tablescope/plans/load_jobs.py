@@ -106,3 +106,11 @@ def union_batches_job(spark, data_dir):
     return cells.join(names, ["upload_id", "position"]).select("upload_id", "line_no", "column_name", "value")
 
 
+
+
+def profile_uploads_job(spark, data_dir):
+    from tablescope.plans.uploads import profile_uploads
+    from tablescope.sources.storage import stable_folder
+
+    folder = stable_folder(spark, "profile_uploads", data_dir)
+    return profile_uploads(_t(spark, data_dir, "raw_uploads"), folder)
