@@ -78,9 +78,7 @@ def column_stats(df: DataFrame, by: Sequence[str] = (), names: Sequence[str] | N
         F.count_if("m").alias("missing"),
         F.count(x).alias("n"),
         F.avg(x).alias("mean"),
-        F.stddev_samp(x).alias("std"),
-        F.var_samp(x).alias("variance"),
-        F.stddev_pop(x).alias("sd_pop"),
+        F.var_pop(x).alias("_m2"),
         F.min(x).alias("min"),
         F.max(x).alias("max"),
         F.skewness(x).alias("g1"),
@@ -93,6 +91,9 @@ def column_stats(df: DataFrame, by: Sequence[str] = (), names: Sequence[str] | N
         F.sum(F.octet_length(t)).cast("long").alias("text_bytes"),
     )
     numeric = F.col("role") == "numeric"
+    nd = F.col("n").cast("double")
+    # sample variance from the population one: one central-moment buffer per column
+    variance = F.when(F.col("n") >= 2, F.col("_m2") * nd / (nd - 1))
     return agg.join(F.broadcast(schema), "position").select(
         *[col(b) for b in by],
         "position",
@@ -103,7 +104,11 @@ def column_stats(df: DataFrame, by: Sequence[str] = (), names: Sequence[str] | N
         (F.col("n_rows") - F.col("missing")).alias("non_null"),
         "missing",
         F.when(numeric, F.col("n")).alias("n"),
-        "mean", "std", "variance", "sd_pop", "min", "max", "g1", "g2",
+        "mean",
+        F.sqrt(variance).alias("std"),
+        variance.alias("variance"),
+        F.sqrt(F.col("_m2")).alias("sd_pop"),
+        "min", "max", "g1", "g2",
         "has_negative", "has_zero", "is_integer", "min_length", "max_length", "text_bytes",
     )
 
