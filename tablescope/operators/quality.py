@@ -186,23 +186,84 @@ def grade(score: Column) -> Column:
     return expr.otherwise(F.lit("F"))
 
 
+def column_scores(df: DataFrame, by: Sequence[str] = (), stats: DataFrame | None = None) -> DataFrame:
+    """Per group, from one pass of column statistics: missing cells, the
+    consistency penalty and its 'column:rule' list, and the columns whose
+    signed skewness exceeds the accuracy limit."""
+    stats = stats if stats is not None else column_stats(df, by)
+    rules = _consistency_rules(df)
+    m = with_moments(stats).join(F.broadcast(rules), "position", "left")
+    hit_neg = F.coalesce(F.col("r_neg"), F.lit(False)) & (F.col("min") < 0)
+    hit_age = F.coalesce(F.col("r_age"), F.lit(False)) & (F.col("max") > AGE_LIMIT)
+    hit_money = F.coalesce(F.col("r_money"), F.lit(False)) & (F.col("max") > MONEY_LIMIT)
+    penalty = (F.when(hit_neg, NEGATIVE_PENALTY).otherwise(0.0) + F.when(hit_age, AGE_PENALTY).otherwise(0.0)
+               + F.when(hit_money, MONEY_PENALTY).otherwise(0.0))
+    rule_list = F.filter(
+        F.array(
+            F.when(hit_neg, F.concat(F.col("column_name"), F.lit(":negative"))),
+            F.when(hit_age, F.concat(F.col("column_name"), F.lit(":over_150"))),
+            F.when(hit_money, F.concat(F.col("column_name"), F.lit(":over_1e9"))),
+        ),
+        lambda x: x.isNotNull(),
+    )
+    skewed = F.col("skewness") > ACCURACY_SKEW_LIMIT
+    return m.groupBy(*by).agg(
+        F.sum("missing").alias("_miss"),
+        F.sum(penalty).alias("_penalty"),
+        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct(F.col("position"), rule_list.alias("r")))),
+                              lambda x: x["r"])).alias("_rules"),
+        F.count_if(skewed).alias("_skewed"),
+        _ordered_names(F.when(skewed, F.struct(F.col("position"), F.col("column_name").alias("name")))).alias(
+            "_skew_names"),
+    )
+
+
 def quality_scores(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All five parts, unrounded, plus ``overall_raw`` and ``grade`` per group.
 
+    Four passes over the table: column statistics, text frequencies (for
+    case collisions), distinct rows and the group row count.
+
     Columns: by..., n_rows, missing_cells, duplicates, completeness_raw,
     uniqueness_raw, consistency, penalties, validity, inconsistent_columns,
     accuracy, skewed_columns, overall_raw, grade.
     """
     by = list(by)
-    stats = column_stats(df, by)
-    c = completeness(df, by, stats)
-    u = uniqueness(df, by).drop("n_rows")
-    k = consistency(df, by, stats)
-    v = validity(df, by)
-    a = accuracy(df, by, stats)
-    out = c
-    for part in (u, k, v, a):
+    groups = group_rows(df, by)
+    per_group = column_scores(df, by)
+    dups = duplicate_rows(df, by).select(*by, "duplicates")
+    hits = case_collisions(df, by).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("_case"),
+        _ordered_names(F.struct(F.col("position"), F.col("column_name").alias("name"))).alias("_case_names"),
+    )
+    out = groups
+    for part in (per_group, dups, hits):
         out = out.join(part, by, "left") if by else out.crossJoin(part)
+    n = F.col("n_rows")
+    cells = (n * F.lit(len(df.columns))).cast("double")
+    miss = F.coalesce(F.col("_miss"), F.lit(0)).cast("long")
+    dup = F.coalesce(F.col("duplicates"), F.lit(0)).cast("long")
+    empty_list = F.array().cast("array<string>")
+    out = out.select(
+        *by,
+        n.cast("long").alias("n_rows"),
+        miss.alias("missing_cells"),
+        dup.alias("duplicates"),
+        F.try_divide((cells - miss) * F.lit(100.0), cells).alias("completeness_raw"),
+        F.try_divide((n - dup) * F.lit(100.0), n.cast("double")).alias("uniqueness_raw"),
+        F.greatest(F.lit(0.0), F.lit(100.0) - F.coalesce(F.col("_penalty"), F.lit(0.0))).alias("consistency"),
+        F.coalesce(F.col("_rules"), empty_list).alias("penalties"),
+        F.greatest(F.lit(0.0), F.lit(100.0) - CASE_PENALTY * F.coalesce(F.col("_case"), F.lit(0)))
+        .alias("validity"),
+        F.coalesce(F.col("_case_names"), empty_list).alias("inconsistent_columns"),
+        F.greatest(
+            F.lit(0.0),
+            F.lit(ACCURACY_START)
+            - F.when(miss > 0, ACCURACY_MISSING_PENALTY).otherwise(0.0)
+            - ACCURACY_SKEW_PENALTY * F.coalesce(F.col("_skewed"), F.lit(0)),
+        ).alias("accuracy"),
+        F.coalesce(F.col("_skew_names"), empty_list).alias("skewed_columns"),
+    )
     overall = (
         WEIGHTS["completeness"] * F.col("completeness_raw")
         + WEIGHTS["uniqueness"] * F.col("uniqueness_raw")
