@@ -218,7 +218,7 @@ def column_scores(df: DataFrame, by: Sequence[str] = (), stats: DataFrame | None
     )
 
 
-def quality_scores(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def quality_scores(df: DataFrame, by: Sequence[str] = (), stats: DataFrame | None = None) -> DataFrame:
     """All five parts, unrounded, plus ``overall_raw`` and ``grade`` per group.
 
     Four passes over the table: column statistics, text frequencies (for
@@ -230,7 +230,7 @@ def quality_scores(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     by = list(by)
     groups = group_rows(df, by)
-    per_group = column_scores(df, by)
+    per_group = column_scores(df, by, stats)
     dups = duplicate_rows(df, by).select(*by, "duplicates")
     hits = case_collisions(df, by).groupBy(*by).agg(
         F.count(F.lit(1)).alias("_case"),

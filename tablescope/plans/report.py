@@ -80,8 +80,9 @@ class _Shared:
         self.cached: list[DataFrame] = []
         self.stats = self.keep(column_stats(df))
         self.numeric = self.keep(summary.numeric_summary(df, stats=self.stats))
-        self.cat_counts = self.keep(summary.categorical_counts(df))
-        self.cat_freq = summary.categorical_frequencies(df)
+        self.cat_freq = self.keep(summary.categorical_frequencies(df))
+        self.cat_counts = self.keep(summary.categorical_counts(df, self.cat_freq))
+        self.distinct = self.keep(coltypes.distinct_counts(df))
         self.corr = self.keep(correlation.correlations(df))
         self.outlier_counts = self.keep(outliers.outlier_counts(df, outliers.outlier_stats(df, self.numeric)))
 
@@ -107,14 +108,15 @@ def profile_sections(s: _Shared) -> list[tuple[str, Callable[[], DataFrame]]]:
             F.concat(F.col("column_name"), F.lit("#"), F.col("rank").cast("string")), ["column_name", "rank"])),
         ("missing_by_column", lambda: _by_column("missing_by_column", missing.missing_by_column(df, s.stats))),
         ("missing_totals", lambda: _table("missing_totals", missing.missing_totals(df, s.stats))),
-        ("column_details", lambda: _by_column("column_details", coltypes.column_details(df))),
+        ("column_details", lambda: _by_column("column_details", coltypes.column_details(df, s.distinct))),
         ("numeric_flags", lambda: _by_column("numeric_flags", coltypes.numeric_flags(df, s.stats))),
         ("string_lengths", lambda: _by_column("string_lengths", coltypes.string_lengths(df, s.stats))),
         ("correlation_matrix", lambda: _by_pair("correlation_matrix", correlation.correlation_matrix(df, s.corr))),
         ("high_correlations", lambda: _by_pair("high_correlations", correlation.high_correlations(df, s.corr))),
         ("moderate_correlations", lambda: _by_pair("moderate_correlations",
                                                    correlation.moderate_correlations(df, s.corr))),
-        ("quality_report", lambda: _table("quality_report", quality.quality_report(df))),
+        ("quality_report", lambda: _table("quality_report", quality.quality_report(
+            df, quality.quality_scores(df, stats=s.stats)))),
         ("outliers_iqr", lambda: _by_column("outliers_iqr", outliers.outliers_iqr(df, s.outlier_counts))),
         ("outliers_zscore", lambda: _by_column("outliers_zscore", outliers.outliers_zscore(df, s.outlier_counts))),
         ("outliers_modified_z", lambda: _by_column("outliers_modified_z",
@@ -138,10 +140,10 @@ def extended_sections(s: _Shared) -> list[tuple[str, Callable[[], DataFrame]]]:
         ("vif", lambda: _by_column("vif", multivariate.vif(df))),
         ("date_columns", lambda: _by_column("date_columns", coltypes.date_columns(df))),
         ("date_range", lambda: _table("date_range", coltypes.date_range(df))),
-        ("constant_columns", lambda: _by_column("constant_columns", patterns.constant_columns(df))),
+        ("constant_columns", lambda: _by_column("constant_columns", patterns.constant_columns(df, s.distinct))),
         ("skewed_columns", lambda: _by_column("skewed_columns", patterns.skewed_columns(df, moments))),
         ("high_cardinality_columns", lambda: _by_column("high_cardinality_columns",
-                                                        patterns.high_cardinality_columns(df))),
+                                                        patterns.high_cardinality_columns(df, s.distinct))),
         ("column_roles", lambda: _by_column("column_roles", coltypes.column_roles(df))),
     ]
 
