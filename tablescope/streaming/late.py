@@ -7,8 +7,8 @@ days; a row is late when it was submitted before its watermark.
 * Repeats (same ``row_id``; copies are exact) are dropped by the streaming
   ``dropDuplicates`` operator, whose seen-key state lives in the checkpoint.
 * Each micro-batch computes one small row per ``batch_no`` (its maximum
-  time), combines it with the maxima of earlier micro-batches, and joins the
-  resulting watermark back to its rows.
+  time), matches the batch numbers it holds against the stored maxima of
+  earlier micro-batches, and joins the resulting watermark back to its rows.
 * Outputs are written under folders named by micro-batch id, overwriting on
   replay, so a stop at any point followed by a restart neither loses nor
   duplicates rows: the checkpoint records which micro-batches committed.
@@ -18,23 +18,34 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LATENESS = "30 days"
 LATENESS_DAYS = 30
 
 
-def flag_late(batch: DataFrame, earlier_max, time_col: str = "submitted_at",
+def flag_late(batch: DataFrame, seen_maxima: DataFrame | None, time_col: str = "submitted_at",
               batch_col: str = "batch_no") -> DataFrame:
-    """``batch`` plus ``watermark`` and ``is_late``; ``earlier_max`` is the
-    latest time of all batches seen before this micro-batch (or None)."""
-    per_batch = batch.groupBy(batch_col).agg(F.max(time_col).alias("_bmax"))
-    w = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.max("_bmax").over(w)
-    if earlier_max is not None:
-        prior = F.greatest(F.coalesce(prior, F.lit(earlier_max)), F.lit(earlier_max))
-    marks = per_batch.select(batch_col, (prior - F.expr(f"INTERVAL {LATENESS}")).alias("watermark"))
+    """``batch`` plus ``watermark`` and ``is_late``.
+
+    ``seen_maxima`` holds ``(batch_no, max_time)`` of rows from earlier
+    micro-batches.  The watermark of batch b is the latest time over all
+    batches before b (earlier micro-batches and this one) minus the lateness;
+    only the few batch numbers present in this micro-batch are matched
+    against the stored maxima.
+    """
+    current = batch.groupBy(batch_col).agg(F.max(time_col).alias("max_time"))
+    maxima = current if seen_maxima is None else current.unionByName(seen_maxima.select(batch_col, "max_time"))
+    targets = current.select(F.col(batch_col).alias("_b"))
+    prior = (
+        F.broadcast(targets)
+        .join(maxima, F.col(batch_col) < F.col("_b"), "left")
+        .groupBy("_b")
+        .agg(F.max("max_time").alias("_prior"))
+    )
+    marks = prior.select(F.col("_b").alias(batch_col),
+                         (F.col("_prior") - F.expr(f"INTERVAL {LATENESS}")).alias("watermark"))
     flagged = batch.join(F.broadcast(marks), batch_col)
     return flagged.withColumn("is_late", F.coalesce(F.col(time_col) < F.col("watermark"), F.lit(False)))
 
@@ -55,21 +66,20 @@ def run_late_submissions(spark: SparkSession, source_dir: str, file_glob: str, f
     late_dir = os.path.join(folder, "late")
     max_dir = os.path.join(folder, "batch_max")
 
-    def earlier_max(batch_id: int):
+    def seen_maxima(batch_id: int):
         try:
-            seen = spark.read.parquet(max_dir).where(F.col("micro_batch") < batch_id)
+            return spark.read.parquet(max_dir).where(F.col("micro_batch") < batch_id).drop("micro_batch")
         except Exception:
             return None
-        return seen.agg(F.max("max_time")).first()[0]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        flagged = flag_late(batch, earlier_max(batch_id)).persist()
+        flagged = flag_late(batch, seen_maxima(batch_id)).persist()
         try:
             flagged.where(~F.col("is_late")).drop("watermark", "is_late").write.mode("overwrite").parquet(
                 os.path.join(clean_dir, f"micro_batch={batch_id}"))
             flagged.where(F.col("is_late")).select("row_id", "batch_no", "submitted_at", "watermark").write.mode(
                 "overwrite").parquet(os.path.join(late_dir, f"micro_batch={batch_id}"))
-            batch.agg(F.max("submitted_at").alias("max_time")).write.mode("overwrite").parquet(
+            batch.groupBy("batch_no").agg(F.max("submitted_at").alias("max_time")).write.mode("overwrite").parquet(
                 os.path.join(max_dir, f"micro_batch={batch_id}"))
         finally:
             flagged.unpersist()

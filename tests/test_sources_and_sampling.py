@@ -132,3 +132,39 @@ def test_late_submissions_across_batches(spark):
     late = run_late_submissions(spark, src, "export.parquet", tempfile.mkdtemp(prefix="tablescope-late-")).collect()
     # watermark of batch 1: day 100 - 30 = day 70; row 3 (day 50) is 20 days behind it
     assert [(r["row_id"], r["lag_days"]) for r in late] == [(3, 50)]
+
+
+def _late_by_definition(pdf):
+    """Brute force: per batch, the latest time of all earlier batches minus 30 days."""
+    rows = pdf.drop_duplicates("row_id")
+    out = {}
+    for b in sorted(rows["batch_no"].unique()):
+        earlier = rows[rows["batch_no"] < b]["submitted_at"]
+        if earlier.empty:
+            continue
+        mark = earlier.max() - pd.Timedelta(days=30)
+        for r in rows[(rows["batch_no"] == b) & (rows["submitted_at"] < mark)].itertuples():
+            out[r.row_id] = int((mark - r.submitted_at) / pd.Timedelta(days=1)) + 30
+    return out
+
+
+def test_late_submissions_match_definition(spark, small_dir):
+    pdf = pd.read_parquet(os.path.join(small_dir, "respondents.parquet"), columns=["row_id", "batch_no", "submitted_at"])
+    got = run_late_submissions(spark, small_dir, "respondents.parquet", tempfile.mkdtemp(prefix="tablescope-late-"))
+    assert {r["row_id"]: r["lag_days"] for r in got.collect()} == _late_by_definition(pdf)
+
+
+def test_late_submissions_batch_split_over_files_and_resumed(spark):
+    from datetime import datetime, timedelta
+
+    t0 = datetime(2024, 1, 1)
+    rows = [(i, i // 10, t0 + timedelta(days=3 * (i // 10), hours=i)) for i in range(40)]
+    rows += [(100, 2, t0), (101, 3, t0 + timedelta(days=1)), (100, 2, t0)]
+    pdf = pd.DataFrame(rows, columns=["row_id", "batch_no", "submitted_at"])
+    src = tempfile.mkdtemp(prefix="tablescope-src-")
+    folder = tempfile.mkdtemp(prefix="tablescope-late-")
+    pdf.iloc[:25].to_parquet(os.path.join(src, "export_a.parquet"), coerce_timestamps="us")
+    run_late_submissions(spark, src, "export_*.parquet", folder)
+    pdf.iloc[25:].to_parquet(os.path.join(src, "export_b.parquet"), coerce_timestamps="us")
+    got = run_late_submissions(spark, src, "export_*.parquet", folder)
+    assert {r["row_id"]: r["lag_days"] for r in got.collect()} == _late_by_definition(pdf)
