@@ -140,18 +140,21 @@ def fit_levels(df: DataFrame, fills: dict[str, str]) -> dict[str, tuple[list[str
     per: dict[str, list[tuple[int, str]]] = {c: [] for c in names}
     for r in top:
         per[r["column_name"]].append((r["rank"], r["value"]))
+    kept = {c: [v for _, v in sorted(per[c])][:KEPT_WHEN_POOLED] for c in names}
+    listed = [c for c in names if MAX_LEVELS < n_levels.get(c, 0) <= POOLED_LIMIT + KEPT_WHEN_POOLED]
+    pooled: dict[str, list[str]] = {c: [] for c in listed}
+    if listed:
+        for r in freq.where(F.col("column_name").isin(*listed)).select("column_name", "value").collect():
+            if r["value"] not in kept[r["column_name"]]:
+                pooled[r["column_name"]].append(r["value"])
     out: dict[str, tuple[list[str], list[str] | None]] = {}
     for c in names:
         levels = [v for _, v in sorted(per[c])]
         if n_levels.get(c, 0) <= MAX_LEVELS:
             out[c] = (sorted(levels, key=_code_points), [])
-            continue
-        kept = levels[:KEPT_WHEN_POOLED]
-        pooled = None
-        if n_levels[c] - KEPT_WHEN_POOLED <= POOLED_LIMIT:
-            rows = freq.where((F.col("column_name") == c) & ~F.col("value").isin(*kept)).select("value").collect()
-            pooled = sorted((r["value"] for r in rows), key=_code_points)
-        out[c] = (sorted(kept, key=_code_points), pooled)
+        else:
+            out[c] = (sorted(kept[c], key=_code_points),
+                      sorted(pooled[c], key=_code_points) if c in pooled else None)
     return out
 
 
