@@ -1,16 +1,17 @@
 """Pearson correlations over pairwise-complete rows, and the lists built on them.
 
-One pass computes the moments of every column pair i <= j: each row is
-stacked into one record per pair where both values are present, and one
-``groupBy(i, j)`` aggregates count, population (co)variances and the
-min/max of both columns on those rows.  Partial aggregation keeps one record
-per pair per task, so the shuffle is tiny whatever the row count.  A pair
+One pass computes the moments of every column pair i <= j over the rows
+where both values are present: each task folds its rows into p x p blocks of
+sums (count, sums, squares, cross products, and min/max of both columns on
+those rows) with NumPy, and one ``groupBy(i, j)`` adds the blocks up.  The
+shuffle holds one block per task whatever the row count.  A pair
 whose column is constant on its rows (min == max) has no correlation; this
 test is exact, unlike a variance that merged partial sums leave at 1e-32.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,44 +27,86 @@ HIGH_LIMIT = 0.7
 MODERATE_LIMIT = 0.5
 
 
+_PARTIAL_SCHEMA = (
+    "i int, j int, n long, sx double, sy double, sxx double, syy double, sxy double, "
+    "minx double, maxx double, miny double, maxy double"
+)
+
+
+def _gram_partials(p: int, shift: list[float]):
+    """Per-partition sums for every column pair over rows where both values
+    are present, with values shifted by the column means: one p x p block of
+    summaries per task, whatever its row count."""
+    centre = np.asarray(shift, dtype=float)
+
+    def partial(batches):
+        n = np.zeros((p, p))
+        sx = np.zeros((p, p))
+        sxx = np.zeros((p, p))
+        sxy = np.zeros((p, p))
+        lo = np.full((p, p), np.inf)
+        hi = np.full((p, p), -np.inf)
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float, na_value=np.nan) - centre
+            m = ~np.isnan(x)
+            mf = m.astype(float)
+            x0 = np.where(m, x, 0.0)
+            n += mf.T @ mf
+            sx += x0.T @ mf
+            sxx += (x0 * x0).T @ mf
+            sxy += x0.T @ x0
+            for j in range(p):
+                masked = np.where(m & m[:, [j]], x, np.nan)
+                if masked.size and np.any(m[:, j]):
+                    lo[:, j] = np.fmin(lo[:, j], np.nanmin(np.where(np.isnan(masked), np.inf, masked), axis=0))
+                    hi[:, j] = np.fmax(hi[:, j], np.nanmax(np.where(np.isnan(masked), -np.inf, masked), axis=0))
+        ii, jj = np.triu_indices(p)
+        yield pd.DataFrame({
+            "i": ii.astype("int32"), "j": jj.astype("int32"), "n": n[ii, jj].astype("int64"),
+            "sx": sx[ii, jj], "sy": sx[jj, ii], "sxx": sxx[ii, jj], "syy": sxx[jj, ii], "sxy": sxy[ii, jj],
+            "minx": lo[ii, jj] + centre[ii], "maxx": hi[ii, jj] + centre[ii],
+            "miny": lo[jj, ii] + centre[jj], "maxy": hi[jj, ii] + centre[jj],
+        })
+
+    return partial
+
+
 def pair_moments(df: DataFrame, names: list[str] | None = None, complete_rows: bool = False) -> DataFrame:
     """``(i, j, feature1, feature2, n, cov, var1, var2, const1, const2)`` for
-    numeric column pairs i <= j (positions among ``names``).
+    numeric column pairs i <= j (positions among ``names``), over the rows
+    where both are present (or, with ``complete_rows``, where all are).
 
-    With ``complete_rows`` only rows with every column present are used,
-    otherwise each pair uses the rows where both of its columns are present.
+    Each task folds its rows into p x p sums with NumPy (values centred on
+    the exact column means so the sums do not cancel); only those blocks are
+    shuffled and added up, so no per-row pair records are ever produced.
     """
     names = list(names) if names is not None else numeric_columns(df)
+    schema = "i int, j int, feature1 string, feature2 string, n long, cov double, var1 double, var2 double, const1 boolean, const2 boolean"
+    if not names:
+        return df.sparkSession.createDataFrame([], schema)
     values = df.select(*[numeric_value(df, n).alias(f"v{k}") for k, n in enumerate(names)])
     if complete_rows:
         values = values.na.drop()
-    pairs = [
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"v{i}").alias("x"), F.col(f"v{j}").alias("y"))
-        for i in range(len(names))
-        for j in range(i, len(names))
-    ]
-    schema = "i int, j int, feature1 string, feature2 string, n long, cov double, var1 double, var2 double, const1 boolean, const2 boolean"
-    if not pairs:
-        return df.sparkSession.createDataFrame([], schema)
-    x, y = F.col("x"), F.col("y")
-    agg = (
-        values.select(F.inline(F.array(*pairs)))
-        .where(x.isNotNull() & y.isNotNull())
-        .groupBy("i", "j")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.covar_pop(x, y).alias("cov"),
-            F.var_pop(x).alias("var1"),
-            F.var_pop(y).alias("var2"),
-            (F.min(x) == F.max(x)).alias("const1"),
-            (F.min(y) == F.max(y)).alias("const2"),
-        )
-    )
+    means = values.agg(*[F.avg(f"v{k}").alias(f"m{k}") for k in range(len(names))]).first()
+    shift = [float(means[f"m{k}"]) if means[f"m{k}"] is not None else 0.0 for k in range(len(names))]
+    partials = values.mapInPandas(_gram_partials(len(names), shift), _PARTIAL_SCHEMA)
+    total = partials.groupBy("i", "j").agg(
+        F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"), F.sum("sxx").alias("sxx"),
+        F.sum("syy").alias("syy"), F.sum("sxy").alias("sxy"), F.min("minx").alias("minx"),
+        F.max("maxx").alias("maxx"), F.min("miny").alias("miny"), F.max("maxy").alias("maxy"),
+    ).where(F.col("n") > 0)
+    n = F.col("n").cast("double")
+    cov = (F.col("sxy") - F.col("sx") * F.col("sy") / n) / n
+    var1 = F.greatest(F.lit(0.0), (F.col("sxx") - F.col("sx") * F.col("sx") / n) / n)
+    var2 = F.greatest(F.lit(0.0), (F.col("syy") - F.col("sy") * F.col("sy") / n) / n)
     labels = df.sparkSession.createDataFrame(list(enumerate(names)), "k int, name string")
     return (
-        agg.join(F.broadcast(labels.withColumnRenamed("k", "i").withColumnRenamed("name", "feature1")), "i")
+        total.join(F.broadcast(labels.withColumnRenamed("k", "i").withColumnRenamed("name", "feature1")), "i")
         .join(F.broadcast(labels.withColumnRenamed("k", "j").withColumnRenamed("name", "feature2")), "j")
-        .select("i", "j", "feature1", "feature2", "n", "cov", "var1", "var2", "const1", "const2")
+        .select(
+            "i", "j", "feature1", "feature2", "n", cov.alias("cov"), var1.alias("var1"), var2.alias("var2"),
+            (F.col("minx") == F.col("maxx")).alias("const1"), (F.col("miny") == F.col("maxy")).alias("const2"),
+        )
     )
 
 
