@@ -26,8 +26,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_DISTINCT_LIMIT = 1_000_000
 _FINAL_LIMIT = 200_000
@@ -52,10 +53,6 @@ def _targets(probs: Sequence[float]) -> list[float]:
     return [float(p) for p in probs]
 
 
-def _interpolate(lo: Column, hi: Column, frac: Column) -> Column:
-    return F.when(frac == 0, lo).otherwise(lo + frac * (hi - lo))
-
-
 def grouped_quantiles(
     freq: DataFrame,
     keys: Sequence[str],
@@ -123,8 +120,6 @@ def _refined_quantiles(freq, large_sizes, keys, probs, value, weight, names):
     state = {i: [key, rank, *key_bounds[key]] for i, (key, rank) in enumerate(targets)}
     open_ids = set(state)
     key_fields = [f for f in freq.schema.fields if f.name in keys]
-    from pyspark.sql import types as T
-
     schema = T.StructType(
         [T.StructField("_t", T.IntegerType())]
         + key_fields
@@ -172,9 +167,9 @@ def _refined_quantiles(freq, large_sizes, keys, probs, value, weight, names):
                 cum += h["_w"]
     picks = spark.createDataFrame(
         [(i, *state[i][0], float(state[i][2]), float(state[i][3])) for i in state], schema
-    ).withColumn("_r", F.lit(0))
+    )
     ranks = spark.createDataFrame([(i, state[i][1]) for i in state], "_t int, _rank long")
-    picks = picks.drop("_r").join(ranks, "_t")
+    picks = picks.join(ranks, "_t")
     w = Window.partitionBy("_t").orderBy(value)
     chosen = (
         freq.join(F.broadcast(picks), keys)

@@ -119,11 +119,6 @@ def data_cells(raw: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def data_lines(raw: DataFrame) -> DataFrame:
-    """``(upload_id, line_no)`` of every data line (blank lines skipped)."""
-    return raw.where((F.col("line_no") > 0) & (F.length("line") > 0)).select("upload_id", "line_no")
-
-
 def inferred_types(cells: DataFrame, columns: DataFrame) -> DataFrame:
     """``(upload_id, position, column_name, inferred_type, non_null)``."""
     v = F.col("value")
