@@ -61,24 +61,30 @@ def grouped_quantiles(
     weight: str = "weight",
     distinct_limit: int = DEFAULT_DISTINCT_LIMIT,
     prefix: str = "q",
+    max_values: int | None = None,
 ) -> DataFrame:
     """Exact quantiles per key from a frequency table.
 
     Returns ``keys`` plus ``n`` (total weight) and one double column per
     probability, named ``{prefix}0``, ``{prefix}1``, ... in the order given.
-    Keys with no values do not appear.
+    Keys with no values do not appear.  ``max_values``, an upper bound on the
+    values behind any one key (such as the table's row count), skips the
+    size check when it already proves every key small.
     """
     keys = list(keys)
     probs = _targets(probs)
+    names = [f"{prefix}{i}" for i in range(len(probs))]
+    pct = F.percentile(F.col(value), F.array(*[F.lit(p) for p in probs]), F.col(weight))
+    if max_values is not None and max_values <= distinct_limit:
+        small = freq.groupBy(*keys).agg(F.sum(weight).alias("n"), pct.alias("_q"))
+        return small.select(*keys, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
     sizes = freq.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_distinct"), F.sum(weight).alias("n")
     )
     largest = sizes.agg(F.max("_distinct")).first()[0]
-    names = [f"{prefix}{i}" for i in range(len(probs))]
     if largest is None:
         return sizes.select(*keys, "n", *[F.lit(None).cast("double").alias(n) for n in names]).limit(0)
 
-    pct = F.percentile(F.col(value), F.array(*[F.lit(p) for p in probs]), F.col(weight))
     if largest <= distinct_limit:
         small = freq.groupBy(*keys).agg(F.sum(weight).alias("n"), pct.alias("_q"))
         return small.select(*keys, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])

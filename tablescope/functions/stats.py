@@ -205,7 +205,7 @@ def quantiles(
     """
     freq = frequencies(long_values(df, names, by), by)
     return grouped_quantiles(freq, [*by, "position", "column_name"], probs,
-                             distinct_limit=distinct_limit, prefix=prefix)
+                             distinct_limit=distinct_limit, prefix=prefix, max_values=df.count())
 
 
 def column_schema_frame(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
