@@ -87,7 +87,10 @@ class _Shared:
         self.outlier_counts = self.keep(outliers.outlier_counts(df, outliers.outlier_stats(df, self.numeric)))
 
     def keep(self, frame: DataFrame) -> DataFrame:
+        """Cache a shared pass and fill the cache now, so the sections that
+        read it in parallel do not each compute it."""
         frame = frame.persist()
+        frame.count()
         self.cached.append(frame)
         return frame
 
