@@ -70,3 +70,12 @@ def test_metrics_match_direct_counts(spark, mid_dir):
     hits = pred.where(F.col("survived") == F.col("_p")).count() / pred.count()
     assert m["weighted"]["accuracy"] == pytest.approx(hits)
     assert m["weighted"]["support"] == pred.count()
+
+
+def test_svm_classifier_beats_majority(spark, mid_dir):
+    run = training_jobs._run(spark, mid_dir, "passengers", "svm", with_cv=False)
+    test = run.data.where("split = 'test'")
+    majority = max(r["count"] for r in test.groupBy("survived").count().collect()) / test.count()
+    assert run.test_score > majority
+    probs = run.model.transform(test.drop("split")).select(F.col("probability")[1].alias("p")).collect()
+    assert all(0.0 <= r["p"] <= 1.0 for r in probs)
