@@ -1 +1,2 @@
-"""streaming of tablescope."""
+"""Structured Streaming jobs: missing counts kept current and late,
+repeated submissions flagged as export batches arrive."""
