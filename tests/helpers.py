@@ -23,6 +23,8 @@ def rows_close(left, right, rel=1e-7, abs_tol=1e-9):
                 if u is not v and not (u is None and v is None):
                     return False, f"{x} vs {y}"
             elif isinstance(u, (int, float)) and isinstance(v, (int, float)):
+                if math.isnan(float(u)) and math.isnan(float(v)):
+                    continue
                 if not math.isclose(float(u), float(v), rel_tol=rel, abs_tol=abs_tol):
                     return False, f"{x} vs {y}"
             elif str(u) != str(v):
