@@ -49,7 +49,8 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for gram in _grams(word):
                 grams[gram] += n
         for is_word, found in ((True, words), (False, grams)):
-            yield pd.DataFrame({"lang": lang, "is_word": is_word, "unit": list(found), "n": list(found.values())})
+            if found:
+                yield pd.DataFrame({"lang": lang, "is_word": is_word, "unit": list(found), "n": list(found.values())})
 
 
 class LanguageModel:
