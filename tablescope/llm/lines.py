@@ -18,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..sources.tables import read_table
 from .stored import stored
@@ -99,12 +100,12 @@ def one_word_apart(a: str, b: str) -> bool:
     return a[same + (len(a) == len(b)) :] == b[same + 1 :]
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(T.BooleanType())
 def _one_word_apart(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([one_word_apart(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
 
 
-@F.pandas_udf("array<struct<line_no: int, line: string>>")
+@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("line_no", T.IntegerType()), T.StructField("line", T.StringType())])))
 def _pick(texts: pd.Series, numbers: pd.Series) -> pd.Series:
     found = []
     for text, wanted in zip(texts, numbers, strict=True):
@@ -113,7 +114,7 @@ def _pick(texts: pd.Series, numbers: pd.Series) -> pd.Series:
     return pd.Series(found)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _without(texts: pd.Series, numbers: pd.Series) -> pd.Series:
     kept = []
     for text, gone in zip(texts, numbers, strict=True):
