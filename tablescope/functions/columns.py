@@ -7,6 +7,9 @@ always quoted through :func:`col`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,8 +106,9 @@ def is_missing(df: DataFrame, name: str) -> Column:
     return c.isNull()
 
 
-def normalise_nan(df: DataFrame) -> DataFrame:
-    """Replace NaN by null in every floating column, keeping names and order."""
-    if not any(is_floating(f.dataType) for f in df.schema.fields):
-        return df
-    return df.select([present(df, f.name).alias(f.name) for f in df.schema.fields])
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join in which null keys are equal, as they are in a grouping; the
+    keys appear once."""
+    renamed = right.withColumnsRenamed({k: f"__right_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, (col(k).eqNullSafe(col(f"__right_{k}")) for k in keys))
+    return left.join(renamed, same, how).drop(*[f"__right_{k}" for k in keys])

@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablescope.functions.columns import join_on_keys
+
 DEFAULT_DISTINCT_LIMIT = 1_000_000
 _FINAL_LIMIT = 200_000
 _BUCKETS = 1024
@@ -91,7 +93,7 @@ def grouped_quantiles(
 
     small_keys = sizes.where(F.col("_distinct") <= distinct_limit).select(*keys)
     small = (
-        freq.join(small_keys, keys, "left_semi")
+        join_on_keys(freq, small_keys, keys, "left_semi")
         .groupBy(*keys)
         .agg(F.sum(weight).alias("n"), pct.alias("_q"))
         .select(*keys, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
@@ -116,7 +118,7 @@ def _refined_quantiles(freq, large_sizes, keys, probs, value, weight, names):
                 targets.append((key, rank))
     targets = sorted(set(targets), key=lambda t: (repr(t[0]), t[1]))
     bounds = (
-        freq.join(large_sizes.select(*keys), keys, "left_semi")
+        join_on_keys(freq, large_sizes, keys, "left_semi")
         .groupBy(*keys)
         .agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
         .collect()
@@ -138,7 +140,7 @@ def _refined_quantiles(freq, large_sizes, keys, probs, value, weight, names):
             [(i, *state[i][0], float(state[i][2]), float(state[i][3])) for i in sorted(open_ids)],
             schema,
         )
-        in_range = freq.join(F.broadcast(cand), keys).where(
+        in_range = join_on_keys(freq, F.broadcast(cand), keys).where(
             (F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))
         )
         span = F.col("_hi") / 2 - F.col("_lo") / 2
@@ -178,7 +180,7 @@ def _refined_quantiles(freq, large_sizes, keys, probs, value, weight, names):
     picks = picks.join(ranks, "_t")
     w = Window.partitionBy("_t").orderBy(value)
     chosen = (
-        freq.join(F.broadcast(picks), keys)
+        join_on_keys(freq, F.broadcast(picks), keys)
         .where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
         .withColumn("_cum", F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, 0)))
         .where((F.col("_cum") > F.col("_rank")) & (F.col("_cum") - F.col(weight) <= F.col("_rank")))

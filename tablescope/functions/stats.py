@@ -35,6 +35,11 @@ def _null_double() -> Column:
     return F.lit(None).cast("double")
 
 
+def _defined(value: Column) -> Column:
+    """Null in place of NaN, which Spark orders above every number."""
+    return F.nanvl(value, _null_double())
+
+
 def column_stats(df: DataFrame, by: Sequence[str] = (), names: Sequence[str] | None = None) -> DataFrame:
     """One row per (group, column) from a single pass over the table.
 
@@ -94,7 +99,11 @@ def column_stats(df: DataFrame, by: Sequence[str] = (), names: Sequence[str] | N
     nd = F.col("n").cast("double")
     # sample variance from the population one: one central-moment buffer per column
     variance = F.when(F.col("n") >= 2, F.col("_m2") * nd / (nd - 1))
-    return agg.join(F.broadcast(schema), "position").select(
+    if by:
+        every = agg.join(F.broadcast(schema), "position")
+    else:  # a table without rows still has its columns
+        every = schema.join(agg, "position", "left").fillna(0, subset=["n_rows", "missing", "n"])
+    return every.select(
         *[col(b) for b in by],
         "position",
         "column_name",
@@ -117,14 +126,14 @@ def corrected_skewness(n: Column, g1: Column, constant: Column) -> Column:
     """Adjusted Fisher-Pearson skewness; null for n < 3, 0 for a constant column."""
     nd = n.cast("double")
     adj = g1 * F.sqrt(nd * (nd - 1)) / (nd - 2)
-    return F.when(n < 3, _null_double()).when(constant, F.lit(0.0)).otherwise(adj)
+    return F.when(n < 3, _null_double()).when(constant, F.lit(0.0)).otherwise(_defined(adj))
 
 
 def corrected_kurtosis(n: Column, g2: Column, constant: Column) -> Column:
     """Bias-corrected excess kurtosis; null for n < 4, 0 for a constant column."""
     nd = n.cast("double")
     adj = ((nd + 1) * g2 + 6) * (nd - 1) / ((nd - 2) * (nd - 3))
-    return F.when(n < 4, _null_double()).when(constant, F.lit(0.0)).otherwise(adj)
+    return F.when(n < 4, _null_double()).when(constant, F.lit(0.0)).otherwise(_defined(adj))
 
 
 def with_moments(stats: DataFrame) -> DataFrame:

@@ -56,10 +56,9 @@ def _gram_partials(p: int, shift: list[float]):
             sxx += (x0 * x0).T @ mf
             sxy += x0.T @ x0
             for j in range(p):
-                masked = np.where(m & m[:, [j]], x, np.nan)
-                if masked.size and np.any(m[:, j]):
-                    lo[:, j] = np.fmin(lo[:, j], np.nanmin(np.where(np.isnan(masked), np.inf, masked), axis=0))
-                    hi[:, j] = np.fmax(hi[:, j], np.nanmax(np.where(np.isnan(masked), -np.inf, masked), axis=0))
+                both = m & m[:, [j]]
+                lo[:, j] = np.minimum(lo[:, j], np.where(both, x, np.inf).min(axis=0, initial=np.inf))
+                hi[:, j] = np.maximum(hi[:, j], np.where(both, x, -np.inf).max(axis=0, initial=-np.inf))
         ii, jj = np.triu_indices(p)
         yield pd.DataFrame({
             "i": ii.astype("int32"), "j": jj.astype("int32"), "n": n[ii, jj].astype("int64"),
@@ -94,18 +93,24 @@ def pair_moments(df: DataFrame, names: list[str] | None = None, complete_rows: b
         F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"), F.sum("sxx").alias("sxx"),
         F.sum("syy").alias("syy"), F.sum("sxy").alias("sxy"), F.min("minx").alias("minx"),
         F.max("maxx").alias("maxx"), F.min("miny").alias("miny"), F.max("maxy").alias("maxy"),
-    ).where(F.col("n") > 0)
-    n = F.col("n").cast("double")
+    )
+    n = F.expr("nullif(double(n), 0)")
     cov = (F.col("sxy") - F.col("sx") * F.col("sy") / n) / n
     var1 = F.greatest(F.lit(0.0), (F.col("sxx") - F.col("sx") * F.col("sx") / n) / n)
     var2 = F.greatest(F.lit(0.0), (F.col("syy") - F.col("sy") * F.col("sy") / n) / n)
     labels = df.sparkSession.createDataFrame(list(enumerate(names)), "k int, name string")
+    first = labels.select(F.col("k").alias("i"), F.col("name").alias("feature1"))
+    second = labels.select(F.col("k").alias("j"), F.col("name").alias("feature2"))
+    # Every pair of the schema, whether or not a row holds both values.
     return (
-        total.join(F.broadcast(labels.withColumnRenamed("k", "i").withColumnRenamed("name", "feature1")), "i")
-        .join(F.broadcast(labels.withColumnRenamed("k", "j").withColumnRenamed("name", "feature2")), "j")
+        first.join(F.broadcast(second), F.col("i") <= F.col("j"))
+        .join(total, ["i", "j"], "left")
         .select(
-            "i", "j", "feature1", "feature2", "n", cov.alias("cov"), var1.alias("var1"), var2.alias("var2"),
-            (F.col("minx") == F.col("maxx")).alias("const1"), (F.col("miny") == F.col("maxy")).alias("const2"),
+            "i", "j", "feature1", "feature2", F.coalesce("n", F.lit(0)).alias("n"),
+            F.when(n.isNotNull(), cov).alias("cov"), F.when(n.isNotNull(), var1).alias("var1"),
+            F.when(n.isNotNull(), var2).alias("var2"),
+            F.coalesce(n.isNull() | (F.col("minx") == F.col("maxx")), F.lit(True)).alias("const1"),
+            F.coalesce(n.isNull() | (F.col("miny") == F.col("maxy")), F.lit(True)).alias("const2"),
         )
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablescope.functions.columns import col, numeric_columns
+from tablescope.functions.columns import col, join_on_keys, numeric_columns
 from tablescope.functions.special import shapiro_wilk
 from tablescope.functions.stats import long_values
 from tablescope.operators.summary import numeric_frequencies, numeric_moments, top_values
@@ -96,13 +96,11 @@ def normality_test(df: DataFrame, by: Sequence[str], names: Sequence[str] | None
         return pd.DataFrame(row)
 
     tested = (
-        long.join(small.select(*keys), keys, "left_semi")
+        join_on_keys(long, small, keys, "left_semi")
         .groupBy(*[col(k) for k in keys])
         .applyInPandas(test, out_schema)
     )
-    joined = sizes.join(tested, [sizes[k].eqNullSafe(tested[k]) for k in keys], "left").select(
-        *[sizes[k] for k in keys], sizes["n"], tested["w"], tested["p_value"]
-    )
+    joined = join_on_keys(sizes, tested, keys, "left")
     is_tested = F.col("n") < NORMALITY_MAX_N
     return joined.select(
         *by,

@@ -59,8 +59,11 @@ def _dev_quantile(dev: DataFrame, max_values: int) -> DataFrame:
 
 def _flags(value: Column) -> tuple[Column, Column, Column]:
     iqr_flag = (value < F.col("lower")) | (value > F.col("upper"))
-    z_flag = ~F.col("constant") & (F.abs(F.try_divide(value - F.col("mean"), F.col("sd_pop"))) > Z_LIMIT)
-    mz = F.try_divide(MODIFIED_Z_SCALE * (value - F.col("median")), F.col("mad"))
+    # Infinite values leave scores undefined (NaN), which are not outliers.
+    undefined = F.lit(None).cast("double")
+    z = F.nanvl(F.try_divide(value - F.col("mean"), F.col("sd_pop")), undefined)
+    z_flag = ~F.col("constant") & (F.abs(z) > Z_LIMIT)
+    mz = F.nanvl(F.try_divide(MODIFIED_Z_SCALE * (value - F.col("median")), F.col("mad")), undefined)
     mz_flag = (F.col("mad") != 0) & (F.abs(mz) > MODIFIED_Z_LIMIT)
     return iqr_flag, F.coalesce(z_flag, F.lit(False)), F.coalesce(mz_flag, F.lit(False))
 

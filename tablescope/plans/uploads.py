@@ -102,7 +102,7 @@ def upload_summary(raw: DataFrame) -> DataFrame:
     col_scores = per_col.select(
         "upload_id",
         F.when(t.isin("bigint", "double"), penalty).otherwise(0.0).alias("_penalty"),
-        F.when(skew > ACCURACY_SKEW_LIMIT, 1).otherwise(0).alias("_skewed"),
+        F.when(~F.isnan(skew) & (skew > ACCURACY_SKEW_LIMIT), 1).otherwise(0).alias("_skewed"),
         F.coalesce(F.col("text_bytes"), F.lit(0)).alias("_text_bytes"),
         t.alias("_type"),
         F.when(t != "string", width).otherwise(0).alias("_width"),
