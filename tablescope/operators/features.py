@@ -40,6 +40,8 @@ POOLED_LIMIT = 100_000
 MAX_CATEGORICAL = 50
 TEST_SHARE = 0.2
 SEED = 42
+# Columns that splits and folds add.
+SPLIT, FOLD = "__split", "__fold"
 
 
 def training_input(df: DataFrame, target: str) -> DataFrame:
@@ -241,16 +243,16 @@ def features_sql(spec: FeatureSpec, schema: T.StructType, with_label: bool) -> s
     for i, f in enumerate(spec.features):
         raw = _raw_feature_sql(f, spec, schema)
         expr = f"(({raw}) - {f.mean!r}) / {f.scale!r}" if spec.scaled else raw
-        parts.append(f"{expr} AS `_f{i}`")
+        parts.append(f"{expr} AS `__f{i}`")
     if with_label and spec.target in schema.fieldNames():
-        parts.append(f"{label_sql(spec)} AS `_label`")
+        parts.append(f"{label_sql(spec)} AS `__label`")
     return "SELECT " + ", ".join(parts) + " FROM __THIS__"
 
 
 def feature_stages(spec: FeatureSpec, schema: T.StructType, with_label: bool = True):
-    """[SQLTransformer, VectorAssembler] producing ``features`` (and ``_label``)."""
+    """[SQLTransformer, VectorAssembler] producing ``features`` (and ``__label``)."""
     sql = SQLTransformer(statement=features_sql(spec, schema, with_label))
-    assembler = VectorAssembler(inputCols=[f"_f{i}" for i in range(len(spec.features))],
+    assembler = VectorAssembler(inputCols=[f"__f{i}" for i in range(len(spec.features))],
                                 outputCol="features", handleInvalid="keep")
     return [sql, assembler]
 
@@ -297,7 +299,7 @@ def fit_feature_spec(train: DataFrame, target: str, problem: str, scaled: bool =
         raw = SQLTransformer(statement=features_sql(spec, train.schema, False)).transform(train)
         aggs = []
         for i in range(len(features)):
-            x = F.col(f"_f{i}")
+            x = F.col(f"__f{i}")
             aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}"),
                      (F.min(x) == F.max(x)).alias(f"k{i}")]
         r = raw.agg(*aggs).first()
@@ -316,7 +318,7 @@ def prepare(df: DataFrame, spec: FeatureSpec, with_label: bool = True) -> DataFr
 
 def stratified_split(df: DataFrame, target: str | None, identity: Sequence[str], seed: int = SEED,
                      test_share: float = TEST_SHARE) -> DataFrame:
-    """``df`` plus ``split`` ('train' or 'test').
+    """``df`` plus ``__split`` ('train' or 'test').
 
     n_test = ceil(share * N).  With a target, class c gets floor(N_c * n_test
     / N) test rows and the remaining test rows go one each to the classes with
@@ -325,7 +327,7 @@ def stratified_split(df: DataFrame, target: str | None, identity: Sequence[str],
     bucketed rank, so the split is the same under any partitioning.
     """
     groups = [target] if target else []
-    keyed = df.withColumn("_key", seeded_key(seed, identity))
+    keyed = df.withColumn("__key", seeded_key(seed, identity))
     counts = keyed.groupBy(*[col(g) for g in groups]).count().collect()
     n = sum(r["count"] for r in counts)
     n_test = math.ceil(test_share * n - 1e-9)
@@ -337,18 +339,18 @@ def stratified_split(df: DataFrame, target: str | None, identity: Sequence[str],
     order = sorted(range(len(quotas)), key=lambda i: (-quotas[i][2], _sortable(quotas[i][0])))
     for i in order[:left]:
         quotas[i][1] += 1
-    ranked = bucketed_rank(keyed, groups, "_key", identity)
+    ranked = bucketed_rank(keyed, groups, "__key", identity)
     if target:
         dtype = df.schema[target].dataType
         quota_df = df.sparkSession.createDataFrame(
             [(q[0], q[1]) for q in quotas],
-            T.StructType([T.StructField(target, dtype), T.StructField("_quota", T.LongType())]),
+            T.StructType([T.StructField(target, dtype), T.StructField("__quota", T.LongType())]),
         )
         ranked = ranked.join(F.broadcast(quota_df), [target])
     else:
-        ranked = ranked.withColumn("_quota", F.lit(quotas[0][1] if quotas else 0))
-    return ranked.withColumn("split", F.when(F.col("_rank") < F.col("_quota"), "test").otherwise("train")).drop(
-        "_quota", "_key", "_rank", "_group_n"
+        ranked = ranked.withColumn("__quota", F.lit(quotas[0][1] if quotas else 0))
+    return ranked.withColumn(SPLIT, F.when(F.col("__rank") < F.col("__quota"), "test").otherwise("train")).drop(
+        "__quota", "__key", "__rank", "__group_n"
     )
 
 
@@ -359,9 +361,9 @@ def _sortable(v):
 
 
 def fold_assignment(df: DataFrame, target: str | None, identity: Sequence[str], k: int, seed: int = SEED) -> DataFrame:
-    """``df`` plus ``fold`` 0..k-1: within each class rows are dealt to folds
+    """``df`` plus ``__fold`` 0..k-1: within each class rows are dealt to folds
     in seeded-key order, so per-class fold sizes differ by at most one."""
     groups = [target] if target else []
-    keyed = df.withColumn("_key", seeded_key(seed + 1, identity))
-    ranked = bucketed_rank(keyed, groups, "_key", identity)
-    return ranked.withColumn("fold", (F.col("_rank") % k).cast("int")).drop("_key", "_rank", "_group_n")
+    keyed = df.withColumn("__key", seeded_key(seed + 1, identity))
+    ranked = bucketed_rank(keyed, groups, "__key", identity)
+    return ranked.withColumn(FOLD, (F.col("__rank") % k).cast("int")).drop("__key", "__rank", "__group_n")

@@ -1,8 +1,7 @@
 """The whole training flow on a table and target.
 
-validate -> cap by exact sampling -> clean -> detect the task -> stratified
-split -> fit features on training rows -> fit the model -> evaluate on test
-rows -> k-fold cross-validation on training rows -> save with a record.
+validate -> clean -> detect the task -> stratified split -> fit features on
+training rows -> fit the model -> evaluate on all test rows -> k-fold cross-validation on training rows -> save with a record.
 Each step is a distributed Spark job; only small fitted state (medians,
 levels, class lists, model coefficients) reaches the driver.
 """
@@ -13,16 +12,21 @@ import json
 import math
 import os
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
+from tablescope.functions.columns import col
 from tablescope.operators import evaluation, features, models
 from tablescope.sources.loading import MAX_ROWS, sample_rows
+from tablescope.sources.storage import run_folder
 
 CV_LARGE = 10_000
+PARALLEL_FITS = 5
 
 
 @dataclass
@@ -36,9 +40,13 @@ class TrainingRun:
     metric_name: str
     test_score: float | None
     cv_scores: list
-    data: DataFrame  # the cleaned rows with their 'split'
+    data: DataFrame  # the cleaned rows with their split
     seconds: float
 
+    def rows(self, part: str) -> DataFrame:
+        """The cleaned 'train' or 'test' rows."""
+        return self.data.where(F.col(features.SPLIT) == part).drop(features.SPLIT)
+
     @property
     def cv_mean(self):
         s = [x for _, _, x in self.cv_scores if x is not None]
@@ -54,22 +62,18 @@ class TrainingRun:
 
 
 def split_table(df: DataFrame, target: str, identity: Sequence[str], seed: int = features.SEED):
-    """(cleaned rows with 'split', problem type, classes count)."""
+    """(cleaned rows with their split, problem type, classes count)."""
     clean = features.handle_missing(df, target)
     problem, n_distinct = features.problem_type(clean, target)
     split = features.stratified_split(clean, target if problem == "classification" else None, identity, seed)
     return split, problem, (n_distinct if problem == "classification" else None)
 
 
-def prepare_input(df: DataFrame, target: str, identity: Sequence[str], max_rows: int = MAX_ROWS) -> DataFrame:
-    """Checks the target and row count, and samples exactly ``max_rows`` rows
-    (seed 42) from a larger table."""
-    check = features.training_input(df, target).first()
-    if not check["enough_rows"]:
-        raise ValueError(f"at least {features.MIN_ROWS} rows are needed, found {check['n_rows']}")
-    if check["n_rows"] > max_rows:
-        return sample_rows(df, max_rows, features.SEED, identity)
-    return df
+def side_by_side(spark: SparkSession, task: Callable, inputs: Iterable) -> list:
+    """``task`` of every input, several at a time: most jobs of a fit are short
+    and leave executors idle when they run one after another."""
+    with ThreadPool(PARALLEL_FITS) as pool:
+        return pool.map(inheritable_thread_target(spark)(task), list(inputs), chunksize=1)
 
 
 def cross_validate(model: models.TrainedModel, train: DataFrame, identity: Sequence[str], n_train: int,
@@ -81,62 +85,93 @@ def cross_validate(model: models.TrainedModel, train: DataFrame, identity: Seque
     target = model.spec.target
     folded = features.fold_assignment(train, target if problem == "classification" else None, identity, k, seed)
     prepared = model._prepared(folded)
-    if model.label_scale is not None:
-        mean, sd = model.label_scale
-        prepared = prepared.withColumn("_scaled_label", (F.col("_label") - mean) / sd)
-    prepared = prepared.persist()
+    mean, sd = model.label_scale or (0.0, 1.0)
+    prepared = prepared.withColumn("__scaled_label", (F.col("__label") - mean) / sd).persist()
+    n_classes = max(len(model.spec.classes), 2)
+    sizes = {r[0]: r[1] for r in prepared.groupBy(features.FOLD).count().collect()}
+
+    def score(fold: int) -> tuple[int, int, float | None]:
+        n_held = sizes.get(fold, 0)
+        estimator = models.base_estimator(model.model_type, problem, n_train - n_held, n_classes, n_train)
+        pred = estimator.fit(prepared.where(F.col(features.FOLD) != fold)).transform(prepared.where(F.col(features.FOLD) == fold))
+        if model.label_scale is not None:
+            pred = pred.withColumn("prediction", F.col("prediction") * sd + mean)
+        return fold, n_held, evaluation.score(pred, problem, "__label", "prediction")
+
     try:
-        n_classes = max(len(model.spec.classes), 2)
-        out = []
-        for f in range(k):
-            fit_rows = prepared.where(F.col("fold") != f)
-            held = prepared.where(F.col("fold") == f)
-            n_fit = fit_rows.count()
-            est = models.base_estimator(model.model_type, problem, n_fit, n_classes)
-            fitted = est.fit(fit_rows)
-            pred = fitted.transform(held)
-            if model.label_scale is not None:
-                mean, sd = model.label_scale
-                pred = pred.withColumn("prediction", F.col("prediction") * sd + mean)
-            n_held = held.count()
-            out.append((f, n_held, evaluation.score(pred, problem, "_label", "prediction")))
-        return out
+        return side_by_side(train.sparkSession, score, range(k))
     finally:
         prepared.unpersist()
 
 
-def train(df: DataFrame, target: str, model_type: str = "random_forest", identity: Sequence[str] = (),
-          with_cv: bool = True, max_rows: int = MAX_ROWS) -> TrainingRun:
-    """Run the whole flow and return the fitted model with its evaluation."""
+@dataclass
+class PreparedData:
+    """A table ready for any model type: split, with its fitted features."""
+
+    data: DataFrame  # the cleaned rows with their split
+    spec: features.FeatureSpec
+    identity: Sequence[str]
+    n_classes: int | None
+    n_train: int
+    n_test: int
+
+    def rows(self, part: str) -> DataFrame:
+        return self.data.where(F.col(features.SPLIT) == part).drop(features.SPLIT)
+
+
+def prepare(df: DataFrame, target: str, identity: Sequence[str] = ()) -> PreparedData:
+    """Check, clean and split a table and learn its features.  The split rows
+    are written to the shared folder, dealt out evenly, for every later pass."""
+    check = features.training_input(df, target).first()
+    if not check["enough_rows"]:
+        raise ValueError(f"at least {features.MIN_ROWS} rows are needed, found {check['n_rows']}")
+    if clash := [c for c in df.columns if c.startswith("__") and c not in identity]:
+        raise ValueError(f"column names that start with two underscores are reserved: {clash}")
+    split, problem, n_classes = split_table(df, target, identity)
+    folder = run_folder(df.sparkSession, "training_rows")
+    split.repartition(*[col(c) for c in identity]).write.parquet(folder)
+    split = df.sparkSession.read.schema(split.schema).parquet(folder)
+    sizes = {r[0]: r[1] for r in split.groupBy(features.SPLIT).count().collect()}
+    train_rows = split.where(F.col(features.SPLIT) == "train").drop(features.SPLIT)
+    spec = features.fit_feature_spec(train_rows, target, problem, exclude=identity)
+    return PreparedData(split, spec, identity, n_classes, sizes.get("train", 0), sizes.get("test", 0))
+
+
+def train_prepared(ready: PreparedData, model_type: str = "random_forest", with_cv: bool = True,
+                   max_rows: int = MAX_ROWS) -> TrainingRun:
+    """Fit and evaluate one model.  A classifier is fitted on a sample of
+    ``max_rows`` rows where there are more; a regression always sees all
+    training rows, and every test row is scored."""
     start = time.time()
     if model_type not in ("random_forest", "logistic_regression", "svm"):
         model_type = "random_forest"
-    data = prepare_input(df, target, identity, max_rows)
-    split, problem, n_classes = split_table(data, target, identity)
-    split = split.persist()
-    train_rows = split.where(F.col("split") == "train").drop("split")
-    test_rows = split.where(F.col("split") == "test").drop("split")
-    n_train, n_test = train_rows.count(), test_rows.count()
-    spec = features.fit_feature_spec(train_rows, target, problem, exclude=identity)
-    model = models.fit_model(train_rows, spec, model_type, n_train)
-    scored = model.transform(test_rows)
-    test_score = evaluation.score(scored, problem, "_label", "prediction_index")
-    cv = cross_validate(model, train_rows, identity, n_train) if with_cv else []
+    problem, train_rows, n_fit = ready.spec.problem_type, ready.rows("train"), ready.n_train
+    if problem == "classification" and n_fit > max_rows:
+        train_rows, n_fit = sample_rows(train_rows, max_rows, features.SEED, ready.identity), max_rows
+    model = models.fit_model(train_rows, ready.spec, model_type, n_fit)
+    test_score = evaluation.score(model.transform(ready.rows("test")), problem, "__label", "prediction_index")
+    cv = cross_validate(model, train_rows, ready.identity, n_fit) if with_cv else []
     return TrainingRun(
         model=model,
         problem_type=problem,
-        n_rows=n_train + n_test,
-        n_train=n_train,
-        n_test=n_test,
-        n_classes=n_classes,
+        n_rows=ready.n_train + ready.n_test,
+        n_train=ready.n_train,
+        n_test=ready.n_test,
+        n_classes=ready.n_classes,
         metric_name="accuracy" if problem == "classification" else "r2",
         test_score=test_score,
         cv_scores=cv,
-        data=split,
+        data=ready.data,
         seconds=time.time() - start,
     )
 
 
+def train(df: DataFrame, target: str, model_type: str = "random_forest", identity: Sequence[str] = (),
+          with_cv: bool = True, max_rows: int = MAX_ROWS) -> TrainingRun:
+    """Run the whole flow and return the fitted model with its evaluation."""
+    return train_prepared(prepare(df, target, identity), model_type, with_cv, max_rows)
+
+
 def save_run(run: TrainingRun, folder: str) -> str:
     """Writes the model and its one-row record (feature names, problem type,
     metrics, target, training time) and the feature importance table."""
@@ -157,6 +192,13 @@ def save_run(run: TrainingRun, folder: str) -> str:
     return folder
 
 
+def load_run(spark: SparkSession, folder: str) -> models.TrainedModel:
+    """The model that :func:`save_run` stored, with its record."""
+    model = models.TrainedModel.load(os.path.join(folder, "model"))
+    model.record = json.loads(spark.read.json(os.path.join(folder, "record")).first()["record"])
+    return model
+
+
 def run_summary(run: TrainingRun) -> dict:
     return {
         "problem_type": run.problem_type,

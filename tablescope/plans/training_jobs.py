@@ -3,7 +3,7 @@
 The labelled datasets and their targets: ``passengers`` (survived),
 ``homes`` (price) and ``subscribers`` (churn).  Rows are identified for
 seeded splits by a unique id where the table has one, and otherwise by the
-row's file and position in it, which do not depend on partitioning.
+row's values and a copy number, which depend neither on files nor partitions.
 """
 
 from __future__ import annotations
@@ -21,13 +21,12 @@ from tablescope.sources.storage import run_folder
 from tablescope.sources.tables import read_table
 
 TARGETS = {"passengers": "survived", "homes": "price", "subscribers": "churn"}
-IDENTITY = {"passengers": ("passenger_id",), "homes": ("home_id",), "subscribers": ("_row_file", "_row_index")}
-MODEL_TYPES = ("random_forest", "logistic_regression", "svm")
+IDENTITY = {"passengers": ("passenger_id",), "homes": ("home_id",), "subscribers": ("__row", "__copy")}
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     df = read_table(spark, data_dir, name)
-    if IDENTITY[name][0].startswith("_row"):
+    if IDENTITY[name][0] == "__row":
         df = row_identity(df)
     return df
 
@@ -108,7 +107,7 @@ def encode_label_job(spark, data_dir):
 def train_test_split_job(spark, data_dir):
     df = _t(spark, data_dir, "passengers")
     split, _, _ = training.split_table(df, "survived", IDENTITY["passengers"])
-    return split.select("passenger_id", "survived", "split")
+    return split.select("passenger_id", "survived", F.col(features.SPLIT).alias("split"))
 
 
 def standard_scale_job(spark, data_dir):
@@ -143,8 +142,7 @@ def auto_train_job(spark, data_dir):
 
 
 def _test_predictions(run: training.TrainingRun) -> DataFrame:
-    test = run.data.where(F.col("split") == "test").drop("split")
-    return run.model.transform(test)
+    return run.model.transform(run.rows("test"))
 
 
 def predict_job(spark, data_dir):
@@ -161,7 +159,7 @@ def save_load_model_job(spark, data_dir):
     run = _run(spark, data_dir, "homes", "logistic_regression", with_cv=False)
     folder = run_folder(spark, "save_load_model")
     training.save_run(run, folder)
-    reloaded = models.TrainedModel.load(os.path.join(folder, "model"))
+    reloaded = training.load_run(spark, folder)
     homes = _t(spark, data_dir, "homes")
     rows = homes.where(~is_missing(homes, "price"))
     a = reloaded.transform(rows).select("home_id", F.col("prediction_index").alias("prediction"))
@@ -229,14 +227,23 @@ def feature_importance_job(spark, data_dir):
 
 
 def train_all_targets_job(spark, data_dir):
-    rows = []
-    for name in TARGETS:
-        for model_type in MODEL_TYPES:
-            run = _run(spark, data_dir, name, model_type)
-            training.save_run(run, run_folder(spark, f"train_all_targets/{name}/{model_type}"))
-            s = training.run_summary(run)
-            rows.append((name, model_type, s["problem_type"], s["model_used"], s["n_train"], s["n_test"],
-                         s["metric_name"], s["test_score"], s["cv_mean"]))
+    """Every labelled dataset with every model type.  A dataset is prepared
+    once for its models, and independent fits run side by side."""
+    def prepared(name):
+        return training.prepare(_t(spark, data_dir, name), TARGETS[name], IDENTITY[name])
+
+    def row(task):
+        name, model_type = task
+        run = training.train_prepared(datasets[name], model_type)
+        training.save_run(run, run_folder(spark, f"train_all_targets/{name}/{model_type}"))
+        s = training.run_summary(run)
+        return (name, model_type, s["problem_type"], s["model_used"], s["n_train"], s["n_test"],
+                s["metric_name"], s["test_score"], s["cv_mean"])
+
+    datasets = dict(zip(TARGETS, training.side_by_side(spark, prepared, TARGETS), strict=True))
+    # The slowest models first, so that none is left to run alone at the end.
+    tasks = [(name, model_type) for model_type in ("random_forest", "svm", "logistic_regression") for name in TARGETS]
+    rows = training.side_by_side(spark, row, tasks)
     return spark.createDataFrame(rows, "table_name string, model_type string, problem_type string, "
                                        "model_used string, n_train long, n_test long, metric_name string, "
                                        "test_score double, cv_mean double")

@@ -82,10 +82,14 @@ def non_null_cells(df: DataFrame) -> Column:
 
 
 def row_identity(df: DataFrame) -> DataFrame:
-    """Adds ``_row_file`` and ``_row_index``: each row's file and position in
-    it, known for Parquet scans whatever the partitioning."""
-    return df.select("*", F.col("_metadata.file_path").alias("_row_file"),
-                     F.col("_metadata.row_index").alias("_row_index"))
+    """Adds ``__row``, a hash of the row's values, and ``__copy``, which numbers
+    equal rows from 1: together they tell all rows apart and depend neither on
+    files nor on partitions."""
+    columns = [col(c) for c in df.columns]
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+    return counted.select(
+        *columns, F.xxhash64(*columns).alias("__row"), F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias("__copy")
+    )
 
 
 def sampling_key(seed: int, identity: Sequence[str]) -> Column:
@@ -95,7 +99,7 @@ def sampling_key(seed: int, identity: Sequence[str]) -> Column:
 
 
 def sample_rows(df: DataFrame, cap: int = SAMPLE_CAP, seed: int = SEED,
-                identity: Sequence[str] = ("_row_file", "_row_index")) -> DataFrame:
+                identity: Sequence[str] = ("__row", "__copy")) -> DataFrame:
     """Exactly ``min(cap, N)`` rows without replacement, each row (copies
     counted separately) equally likely.
 
@@ -104,15 +108,15 @@ def sample_rows(df: DataFrame, cap: int = SAMPLE_CAP, seed: int = SEED,
     histogram refinement rather than a global sort, so the result is the same
     under any partitioning and no task holds more than a bucket of keys.
     """
-    keyed = df.withColumn("_key", sampling_key(seed, identity))
+    keyed = df.withColumn("__key", sampling_key(seed, identity))
     n = keyed.count()
     if n <= cap:
-        return keyed.drop("_key")
-    cut = kth_smallest(keyed, "_key", cap - 1)
-    below = keyed.where(F.col("_key") < F.lit(cut))
+        return keyed.drop("__key")
+    cut = kth_smallest(keyed, "__key", cap - 1)
+    below = keyed.where(F.col("__key") < F.lit(cut))
     taken = below.count()
-    ties = keyed.where(F.col("_key") == F.lit(cut)).orderBy(*[col(c) for c in identity]).limit(cap - taken)
-    return below.unionByName(ties).drop("_key")
+    ties = keyed.where(F.col("__key") == F.lit(cut)).orderBy(*[col(c) for c in identity]).limit(cap - taken)
+    return below.unionByName(ties).drop("__key")
 
 
 def preview(df: DataFrame, order: Sequence[str], k: int = PREVIEW_ROWS) -> DataFrame:

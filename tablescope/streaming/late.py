@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LATENESS = "30 days"
@@ -31,22 +31,21 @@ def flag_late(batch: DataFrame, seen_maxima: DataFrame | None, time_col: str = "
 
     ``seen_maxima`` holds ``(batch_no, max_time)`` of rows from earlier
     micro-batches.  The watermark of batch b is the latest time over all
-    batches before b (earlier micro-batches and this one) minus the lateness;
-    only the few batch numbers present in this micro-batch are matched
-    against the stored maxima.
+    batches before b (earlier micro-batches and this one) minus the lateness,
+    a running maximum over one row per batch number.
     """
     current = batch.groupBy(batch_col).agg(F.max(time_col).alias("max_time"))
-    maxima = current if seen_maxima is None else current.unionByName(seen_maxima.select(batch_col, "max_time"))
-    targets = current.select(F.col(batch_col).alias("_b"))
-    prior = (
-        F.broadcast(targets)
-        .join(maxima, F.col(batch_col) < F.col("_b"), "left")
-        .groupBy("_b")
-        .agg(F.max("max_time").alias("_prior"))
-    )
-    marks = prior.select(F.col("_b").alias(batch_col),
-                         (F.col("_prior") - F.expr(f"INTERVAL {LATENESS}")).alias("watermark"))
-    flagged = batch.join(F.broadcast(marks), batch_col)
+    maxima = current
+    if seen_maxima is not None:
+        # Earlier batches than any of this micro-batch count as one.
+        first = current.agg(F.min(batch_col)).first()[0]
+        number = F.greatest(F.col(batch_col), F.lit(first) - 1) if first is not None else F.col(batch_col)
+        maxima = current.unionByName(seen_maxima.select(number.alias(batch_col), "max_time"))
+        maxima = maxima.groupBy(batch_col).agg(F.max("max_time").alias("max_time"))
+    earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
+    marks = maxima.select(
+        batch_col, (F.max("max_time").over(earlier) - F.expr(f"INTERVAL {LATENESS}")).alias("watermark"))
+    flagged = batch.join(marks, batch_col)
     return flagged.withColumn("is_late", F.coalesce(F.col(time_col) < F.col("watermark"), F.lit(False)))
 
 
@@ -67,10 +66,10 @@ def run_late_submissions(spark: SparkSession, source_dir: str, file_glob: str, f
     max_dir = os.path.join(folder, "batch_max")
 
     def seen_maxima(batch_id: int):
-        try:
-            return spark.read.parquet(max_dir).where(F.col("micro_batch") < batch_id).drop("micro_batch")
-        except Exception:
+        path = spark._jvm.org.apache.hadoop.fs.Path(max_dir)
+        if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
             return None
+        return spark.read.parquet(max_dir).where(F.col("micro_batch") < batch_id).drop("micro_batch")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         flagged = flag_late(batch, seen_maxima(batch_id)).persist()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablescope.functions.selection import first_rows, kth_smallest
 from tablescope.operators import features
 from tablescope.sources import csv_text
+from tablescope.sources import loading
 from tablescope.sources.loading import sample_rows
 from tablescope.streaming.late import run_late_submissions
 from tablescope.streaming.missing import run_missing_counts
@@ -79,7 +80,7 @@ def test_stratified_split_quotas(spark):
     rows = [(i, c) for i, c in enumerate(["a"] * 70 + ["b"] * 20 + ["c"] * 10)]
     df = spark.createDataFrame(rows, "id long, y string")
     split = features.stratified_split(df, "y", ("id",))
-    test = {r["y"]: r["count"] for r in split.where("split = 'test'").groupBy("y").count().collect()}
+    test = {r["y"]: r["count"] for r in split.where("__split = 'test'").groupBy("y").count().collect()}
     assert test == {"a": 14, "b": 4, "c": 2}
     again = features.stratified_split(df.repartition(5), "y", ("id",))
     assert sorted(r["id"] for r in split.where("split='test'").collect()) == sorted(
@@ -89,7 +90,7 @@ def test_stratified_split_quotas(spark):
 def test_folds_balanced_per_class(spark):
     rows = [(i, "a" if i % 3 else "b") for i in range(103)]
     folded = features.fold_assignment(spark.createDataFrame(rows, "id long, y string"), "y", ("id",), 5)
-    sizes = folded.groupBy("y", "fold").count().collect()
+    sizes = folded.groupBy("y", "__fold").count().collect()
     for y in ("a", "b"):
         counts = [r["count"] for r in sizes if r["y"] == y]
         assert max(counts) - min(counts) <= 1
@@ -182,3 +183,14 @@ def test_profile_uploads_restart_gives_same_rows(spark, small_dir):
     stored = [d for d in os.listdir(os.path.join(folder, "reports")) if d.startswith("upload_id=")]
     assert len(stored) == len(accepted)
     assert all(r[5] is None and r[8] in ("A", "B", "C", "D", "F") for r in accepted)
+
+
+def test_samples_do_not_depend_on_files(spark, tmp_path):
+    rows = spark.range(900).select((F.col("id") % 300).alias("id"), F.lit("x").alias("t"))
+    samples = []
+    for files in (1, 3):
+        rows.repartition(files).write.parquet(f"{tmp_path}/{files}")
+        table = loading.row_identity(spark.read.parquet(f"{tmp_path}/{files}"))
+        assert table.count() == 900
+        samples.append(sorted(r["id"] for r in loading.sample_rows(table, 200).collect()))
+    assert samples[0] == samples[1] and len(samples[0]) == 200

@@ -19,7 +19,7 @@ def mid_dir(data_root):
 
 def test_forest_classifier_beats_majority(spark, mid_dir):
     run = training_jobs._run(spark, mid_dir, "passengers", "random_forest", with_cv=False)
-    test = run.data.where("split = 'test'")
+    test = run.rows("test")
     majority = max(r["count"] for r in test.groupBy("survived").count().collect()) / test.count()
     assert run.test_score > majority
     assert run.n_test == math.ceil(0.2 * run.n_rows)
@@ -29,7 +29,7 @@ def test_forest_classifier_beats_majority(spark, mid_dir):
 
 def test_least_squares_residuals(spark, mid_dir):
     run = training_jobs._run(spark, mid_dir, "homes", "logistic_regression", with_cv=False)
-    train = run.data.where("split = 'train'").drop("split")
+    train = run.rows("train")
     scored = run.model.transform(train).withColumn("_res", F.col("price") - F.col("prediction_index"))
     scale = scored.agg(F.stddev_pop("price")).first()[0]
     total = scored.agg(F.sum("_res")).first()[0]
@@ -45,8 +45,9 @@ def test_saved_model_scores_identically(spark, mid_dir):
     run = training_jobs._run(spark, mid_dir, "homes", "logistic_regression", with_cv=False)
     folder = tempfile.mkdtemp(prefix="tablescope-model-")
     training.save_run(run, folder)
-    again = models.TrainedModel.load(os.path.join(folder, "model"))
-    rows = run.data.drop("split")
+    again = training.load_run(spark, folder)
+    assert again.record["target"] == "price" and again.record["feature_names"] == run.model.spec.feature_names
+    rows = run.rows("train")
     a = {r["home_id"]: r["prediction_index"] for r in again.transform(rows).collect()}
     b = {r["home_id"]: r["prediction_index"] for r in run.model.transform(rows).collect()}
     assert a.keys() == b.keys()
@@ -55,8 +56,8 @@ def test_saved_model_scores_identically(spark, mid_dir):
 
 def test_svm_regressor_beats_median(spark, mid_dir):
     run = training_jobs._run(spark, mid_dir, "homes", "svm", with_cv=False)
-    test = run.data.where("split = 'test'").drop("split")
-    median = run.data.where("split = 'train'").agg(F.percentile("price", 0.5)).first()[0]
+    test = run.rows("test")
+    median = run.rows("train").agg(F.percentile("price", 0.5)).first()[0]
     scored = run.model.transform(test)
     model_err = scored.agg(F.percentile(F.abs(F.col("price") - F.col("prediction_index")), 0.5)).first()[0]
     base_err = test.agg(F.percentile(F.abs(F.col("price") - F.lit(median)), 0.5)).first()[0]
@@ -74,8 +75,26 @@ def test_metrics_match_direct_counts(spark, mid_dir):
 
 def test_svm_classifier_beats_majority(spark, mid_dir):
     run = training_jobs._run(spark, mid_dir, "passengers", "svm", with_cv=False)
-    test = run.data.where("split = 'test'")
+    test = run.rows("test")
     majority = max(r["count"] for r in test.groupBy("survived").count().collect()) / test.count()
     assert run.test_score > majority
-    probs = run.model.transform(test.drop("split")).select(F.col("probability")[1].alias("p")).collect()
+    probs = run.model.transform(test).select(F.col("probability")[1].alias("p")).collect()
     assert all(0.0 <= r["p"] <= 1.0 for r in probs)
+
+
+def test_every_test_row_is_scored_and_regressions_see_all_rows(spark, monkeypatch):
+    rows = [(i, float(i % 50), float(i % 3), "ab"[i % 2], float(3 * (i % 50) + i % 3), "yn"[i % 50 > 24]) for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, x double, split double, fold string, y double, c string")
+    fitted = []
+    fit = models.fit_model
+    monkeypatch.setattr(models, "fit_model", lambda train, *rest: fitted.append(train.count()) or fit(train, *rest))
+    for target, n in (("y", 320), ("c", 100)):
+        run = training.train(df, target, "logistic_regression", ("id",), with_cv=False, max_rows=100)
+        assert run.model.transform(run.rows("test")).count() == 80 and fitted.pop() == n
+        assert run.test_score > 0.95 and {"split", "fold_b"} <= set(run.model.spec.feature_names)
+
+
+def test_folds_fit_the_delivered_forest(monkeypatch):
+    monkeypatch.setattr(models, "LARGE_TRAINING", 100)
+    fold = models.base_estimator("random_forest", "regression", 80, forest_rows=120)
+    assert (fold.getNumTrees(), fold.getMaxDepth()) == models.LARGE_FOREST
