@@ -92,10 +92,15 @@ def profile_all_tables_job(spark, data_dir):
 
 
 def csv_scan_job(spark, data_dir):
+    """Writes every upload as a typed table and reports the columns' types."""
     raw = _t(spark, data_dir, "raw_uploads")
     headers = csv_text.upload_headers(raw)
     cells = csv_text.data_cells(raw, headers)
-    return csv_text.inferred_types(cells, csv_text.header_columns(headers)).orderBy("upload_id", "position")
+    folder = run_folder(spark, "csv_scan")
+    csv_text.inferred_types(cells, csv_text.header_columns(headers)).write.parquet(f"{folder}/types")
+    types = spark.read.parquet(f"{folder}/types")
+    csv_text.write_typed_tables(cells, types, f"{folder}/tables")
+    return types.orderBy("upload_id", "position")
 
 
 def union_batches_job(spark, data_dir):

@@ -4,7 +4,7 @@ Uploaded files arrive as one row per physical line: ``(upload_id, line_no,
 line)`` with line 0 the header.  Parsing stays columnar and distributed:
 
 * a line splits at commas outside double quotes (a doubled quote inside a
-  quoted field is one quote), with a regular expression evaluated in the JVM;
+  quoted field is one quote), with Spark's own CSV parser;
 * fields are exploded to long form ``(upload_id, line_no, position, value)``
   where missing-value tokens become null, so files of any width share one
   schema and one upload holding most of the lines is spread over every
@@ -34,28 +34,25 @@ NULL_TOKENS = (
 TRUE_TEXT = "True"
 FALSE_TEXT = "False"
 
+_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType(), "string": T.StringType()}
+
 INTEGER_PATTERN = r"^[+-]?\d+$"
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$|^[+-]?(inf|Inf|INF|infinity|Infinity)$"
 
-# A comma followed by an even number of quotes up to the end of the line is
-# outside any quoted field.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-# Above this many uploads the header table is joined by shuffle instead of
-# being broadcast to every task.
-BROADCAST_UPLOADS = 100_000
-
-
-def split_fields(line: Column) -> Column:
-    """``array<string>`` of the raw fields of a CSV line, quotes removed."""
-    parts = F.split(line, _SPLIT, -1)
+def split_fields(lines: DataFrame, width: int, widest: int) -> Column:
+    """``array<string>`` of the first ``width`` fields of each ``line``, quotes
+    removed; null where a line is shorter.  No line has over ``widest`` fields."""
+    names = [f"f{i}" for i in range(width)]
+    options = {"quote": '"', "escape": '"', "maxColumns": str(widest + 1), "mode": "PERMISSIVE"}
+    fields = F.from_csv(lines["line"], ", ".join(f"{n} string" for n in names), options)
+    return F.transform(F.array(fields), lambda x: F.array(*[x[n] for n in names]))[0]
 
-    def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')
-        return F.when(quoted, inner).otherwise(f)
 
-    return F.transform(parts, unquote)
+def field_limits(raw: DataFrame) -> tuple[int, int]:
+    """Most fields that a header, and that any line, may have: its commas and one."""
+    fields = F.length("line") - F.length(F.replace(F.col("line"), F.lit(","), F.lit(""))) + 1
+    most = raw.agg(F.max(F.when(F.col("line_no") == 0, fields)), F.max(fields)).first()
+    return most[0] or 1, most[1] or 1
 
 
 def null_tokens(value: Column) -> Column:
@@ -91,10 +88,13 @@ def unique_header_names(headers: pd.Series) -> pd.Series:
 
 def upload_headers(raw: DataFrame) -> DataFrame:
     """``(upload_id, file_name, names)``: each upload's unique column names."""
-    head = raw.where(F.col("line_no") == 0).select(
-        "upload_id", "file_name", split_fields(F.col("line")).alias("_raw")
-    )
-    return head.select("upload_id", "file_name", unique_header_names(F.col("_raw")).alias("names"))
+    head = raw.where(F.col("line_no") == 0)
+    fields = F.length("line") - F.length(F.replace(F.col("line"), F.lit(","), F.lit(""))) + 1
+    parsed = head.select("upload_id", "file_name", "line", fields.alias("_most"), split_fields(head, *field_limits(head)).alias("_raw"))
+    # Fields past the last comma of the line don't exist; quoted commas make fewer.
+    in_quotes = F.length(F.concat_ws("", "_raw")) - F.length(F.replace(F.concat_ws("", "_raw"), F.lit(","), F.lit("")))
+    names = F.slice("_raw", F.lit(1), F.col("_most") - in_quotes)
+    return parsed.select("upload_id", "file_name", unique_header_names(names).alias("names"))
 
 
 def header_columns(headers: DataFrame) -> DataFrame:
@@ -107,16 +107,12 @@ def data_cells(raw: DataFrame, headers: DataFrame) -> DataFrame:
     with null tokens mapped to null; fields beyond the header are dropped and
     short lines simply have no cells past their end."""
     width = headers.select("upload_id", F.size("names").alias("_width"))
-    n_uploads = headers.count()
-    if n_uploads <= BROADCAST_UPLOADS:
-        width = F.broadcast(width)
-    lines = raw.where((F.col("line_no") > 0) & (F.length("line") > 0)).join(width, "upload_id")
-    cells = lines.select(
-        "upload_id", "line_no", "_width", F.posexplode(split_fields(F.col("line"))).alias("position", "value")
-    )
-    return cells.where(F.col("position") < F.col("_width")).select(
-        "upload_id", "line_no", "position", null_tokens(F.col("value")).alias("value")
+    lines = raw.where((F.col("line_no") > 0) & (F.length("line") > 0))
+    split = lines.select("upload_id", "line_no", split_fields(lines, *field_limits(raw)).alias("_fields"))
+    cells = split.join(width, "upload_id").select(
+        "upload_id", "line_no", F.posexplode(F.slice("_fields", F.lit(1), F.col("_width"))).alias("position", "value")
     )
+    return cells.select("upload_id", "line_no", "position", null_tokens(F.col("value")).alias("value"))
 
 
 def inferred_types(cells: DataFrame, columns: DataFrame) -> DataFrame:
@@ -156,6 +152,31 @@ def typed_value(value: Column, kind: str) -> Column:
     return value
 
 
+def write_typed_tables(cells: DataFrame, types: DataFrame, folder: str) -> None:
+    """Every upload as a typed table of its own, in one job: JSON lines under
+    ``folder/upload_id=...`` with numbers, booleans and text as such, dates kept
+    as text and missing values left out.  :func:`read_typed_table` reads one."""
+    value, kind = F.col("value"), F.col("inferred_type")
+    quoted = lambda text: F.regexp_extract(F.to_json(F.array(text)), r"(?s)^\[(.*)\]$", 1)
+    number = F.when(kind == "bigint", value.try_cast("bigint").cast("string")).when(kind == "double", value.try_cast("double").cast("string"))
+    plain = F.when(number.rlike("^-?[0-9]"), number).when(kind == "boolean", F.lower(value)).otherwise(quoted(F.coalesce(number, value)))
+    field = F.when(value.isNotNull(), F.concat(quoted(F.col("column_name")), F.lit(":"), plain))
+    typed = cells.join(types.select("upload_id", "position", "column_name", "inferred_type"), ["upload_id", "position"])
+    rows = typed.groupBy("upload_id", "line_no").agg(F.sort_array(F.collect_list(F.struct("position", field.alias("field")))).alias("fields"))
+    line = F.concat(F.lit('{"line_no":'), F.col("line_no"), F.expr("aggregate(fields, '', (s, f) -> concat(s, coalesce(concat(',', f.field), '')))"), F.lit("}"))
+    rows.select("upload_id", line.alias("value")).write.partitionBy("upload_id").text(folder)
+
+
+def read_typed_table(types: DataFrame, folder: str, upload_id: int) -> DataFrame:
+    """One table that :func:`write_typed_tables` stored: ``line_no`` and the
+    upload's columns in header order."""
+    columns = types.where(F.col("upload_id") == upload_id).orderBy("position").collect()
+    schema = T.StructType([T.StructField("line_no", T.LongType())])
+    for c in columns:
+        schema = schema.add(c["column_name"], _TYPES[c["inferred_type"]])
+    return types.sparkSession.read.schema(schema).json(f"{folder}/upload_id={upload_id}")
+
+
 def upload_table(cells: DataFrame, types: DataFrame, upload_id: int) -> DataFrame:
     """One upload as a typed table: columns in header order, one row per data
     line (ordered by ``line_no``), values cast to their inferred types and
