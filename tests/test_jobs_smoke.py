@@ -1,5 +1,5 @@
-"""Every profiling, loading, upload and streaming job runs on the smallest
-tables and returns a stable schema (training jobs have their own tests)."""
+"""Every profiling, loading, upload and streaming job runs twice on the
+smallest tables with the same columns and number of rows (training jobs have their own tests)."""
 
 import pytest
 
@@ -17,7 +17,7 @@ MODULES = {"profile_jobs": profile_jobs, "load_jobs": load_jobs, "stream_jobs":
 @pytest.mark.parametrize("module,name", JOBS)
 def test_job_runs(spark, small_dir, module, name):
     job = getattr(MODULES[module], name)
-    first = job(spark, small_dir)
-    rows = first.collect()
-    assert len(rows) >= 0
-    assert job(spark, small_dir).schema == first.schema
+    first, second = job(spark, small_dir), job(spark, small_dir)
+    assert second.schema == first.schema
+    assert len(set(first.columns)) == len(first.columns)
+    assert second.count() == first.count()

@@ -106,7 +106,7 @@ def test_one_hot_pooling_and_unseen(spark):
     assert len(names) == 19 and names[-1] == "c_infrequent"
     unseen = spark.createDataFrame([(0, "never-seen")], "id long, c string")
     out = features.prepare(unseen, spec, with_label=False).first()
-    assert all(out[f"_f{i}"] == 0.0 for i, f in enumerate(spec.features) if f.source == "c")
+    assert all(out[f"__f{i}"] == 0.0 for i, f in enumerate(spec.features) if f.source == "c")
 
 
 def test_stream_missing_counts_resume(spark):
