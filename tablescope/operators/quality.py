@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import col, numeric_columns, string_columns
@@ -328,3 +328,21 @@ def quality_by_group(df: DataFrame, by: Sequence[str], time_col: str | None = No
         F.bround("overall_raw", 2).alias("overall"),
         "grade",
     )
+
+
+def quality_trend(scores: DataFrame, order: str) -> DataFrame:
+    """Change of every score of :func:`quality_by_group` from one group to the
+    next by ``order``, and whether the grade got worse.  Works on one row per
+    group; the first has nothing to compare with."""
+    previous = Window.orderBy(order)
+    names = ("completeness", "uniqueness", "consistency", "validity", "accuracy", "overall")
+    before = F.lag("grade").over(previous)
+    # Grades sort from best to worst as letters do.
+    return scores.select(
+        order,
+        F.lag(order).over(previous).alias(f"previous_{order}"),
+        *[F.round(F.col(c) - F.lag(c).over(previous), 2).alias(f"{c}_change") for c in names],
+        "grade",
+        before.alias("previous_grade"),
+        F.coalesce(F.col("grade") > before, F.lit(False)).alias("grade_dropped"),
+    )

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.functions.columns import col
-from tablescope.functions.stats import column_stats, quantiles
+from tablescope.functions.columns import col, join_on_keys, numeric_columns
+from tablescope.functions.stats import column_stats, long_values, quantiles
+from tablescope.operators.outliers import IQR_FACTOR, MIN_VALUES
 
 
 def segment_profile(df: DataFrame, by: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -31,3 +32,22 @@ def segment_profile(df: DataFrame, by: Sequence[str], names: Sequence[str]) -> D
         med["median"],
         stats["max"],
     )
+
+
+def outlier_rows_by_segment(df: DataFrame, by: Sequence[str], id_cols: Sequence[str]) -> DataFrame:
+    """``id_cols..., by..., column_name, value, lower, upper`` for every cell
+    outside the interquartile-range bounds of its own segment.
+
+    A segment with fewer than three values in a column, or with a quartile that
+    isn't finite, has no outliers there.  Values within a billionth of the
+    range from a bound are inside, so rounding decides nothing.
+    """
+    by, names = list(by), numeric_columns(df)
+    iqr = F.col("q1") - F.col("q0")
+    bounds = quantiles(df, names, [0.25, 0.75], by).where((F.col("n") >= MIN_VALUES) & (F.abs(iqr) < float("inf"))).select(
+        *by, "position", (F.col("q0") - IQR_FACTOR * iqr).alias("lower"), (F.col("q1") + IQR_FACTOR * iqr).alias("upper"),
+        (iqr * 1e-9).alias("margin"),
+    )
+    values = join_on_keys(long_values(df, names, by, id_cols), bounds, [*by, "position"])
+    outside = (F.col("value") < F.col("lower") - F.col("margin")) | (F.col("value") > F.col("upper") + F.col("margin"))
+    return values.where(outside).select(*id_cols, *by, "column_name", "value", "lower", "upper")

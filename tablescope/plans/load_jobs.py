@@ -52,6 +52,10 @@ def segment_profile_job(spark, data_dir):
     return segments.segment_profile(_t(spark, data_dir), ["account_code"], ["age", "income", "purchase_amount"])
 
 
+def outlier_rows_by_segment_job(spark, data_dir):
+    return segments.outlier_rows_by_segment(_t(spark, data_dir), ["account_code"], ["row_id", "batch_no"])
+
+
 def dedupe_rows_job(spark, data_dir):
     """Writes the table without exact repeats (all original columns plus
     ``copies``) and reports each kept row from the written copy."""

@@ -158,6 +158,10 @@ def quality_by_batch_job(spark, data_dir):
     return quality.quality_by_group(_t(spark, data_dir), ["batch_no"], time_col="submitted_at")
 
 
+def quality_trend_job(spark, data_dir):
+    return quality.quality_trend(quality_by_batch_job(spark, data_dir), "batch_no")
+
+
 def correlation_matrix_job(spark, data_dir):
     return correlation.correlation_matrix(_t(spark, data_dir, "homes"))
 
