@@ -22,4 +22,5 @@ def sample_about(rows: DataFrame, key: str, bound: int) -> DataFrame:
     share = bound / max(1, rows.count())
     if share >= 1:
         return rows
-    return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+    steps = 1 << 50
+    return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(steps)) < int(share * steps))
