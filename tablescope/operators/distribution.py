@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from tablescope.functions.columns import col, join_on_keys, numeric_columns
 from tablescope.functions.special import shapiro_wilk
 from tablescope.functions.stats import long_values
-from tablescope.operators.summary import numeric_frequencies, numeric_moments, top_values
+from tablescope.operators.summary import numeric_frequencies, shape_moments, top_values
 
 # Modality from the three highest exact-value counts k1 >= k2 >= k3:
 # 'Bimodal' if k2 > 0.8 k1, else 'Multimodal' if k3 > 0.6 k1, else 'Unimodal'.
@@ -47,7 +47,7 @@ def modality(df: DataFrame, freq: DataFrame | None = None) -> DataFrame:
 
 
 def distribution_type(df: DataFrame, moments: DataFrame | None = None) -> DataFrame:
-    m = moments if moments is not None else numeric_moments(df)
+    m = moments if moments is not None else shape_moments(df)
     s, k = F.col("skewness"), F.col("kurtosis")
     label = (
         F.when((F.abs(s) < 0.5) & (F.abs(k) < 1), F.lit("Normal"))

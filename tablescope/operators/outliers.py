@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.columns import numeric_columns
 from tablescope.functions.quantiles import frequency_table, grouped_quantiles
-from tablescope.functions.stats import long_values
+from tablescope.functions.stats import column_stats, long_values, with_moments
 from tablescope.operators.summary import numeric_summary
 
 # IQR rule: values beyond 1.5 IQR outside the quartiles.
@@ -29,18 +29,21 @@ MODIFIED_Z_LIMIT = 3.5
 MIN_VALUES = 3
 
 
-def outlier_stats(df: DataFrame, summary: DataFrame | None = None) -> DataFrame:
-    """Per column: n, q25, q75, bounds, mean, sd (population), median, mad."""
-    names = numeric_columns(df)
-    s = summary if summary is not None else numeric_summary(df)
-    s = s.where(F.col("n") >= MIN_VALUES)
+def iqr_bounds(summary: DataFrame) -> DataFrame:
+    """Columns with enough values, with the limits of the IQR rule."""
     iqr = F.col("q75") - F.col("q25")
-    base = s.select(
+    return summary.where(F.col("n") >= MIN_VALUES).select(
         "position", "column_name", "n", "q25", "q75",
         (F.col("q25") - IQR_FACTOR * iqr).alias("lower"),
         (F.col("q75") + IQR_FACTOR * iqr).alias("upper"),
         "mean", "sd_pop", "median", (F.col("min") == F.col("max")).alias("constant"),
     )
+
+
+def outlier_stats(df: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    """Per column: n, q25, q75, bounds, mean, sd (population), median, mad."""
+    names = numeric_columns(df)
+    base = iqr_bounds(summary if summary is not None else numeric_summary(df))
     medians = base.select("position", "median")
     dev = (
         long_values(df, names)
@@ -57,15 +60,18 @@ def _dev_quantile(dev: DataFrame, max_values: int) -> DataFrame:
         "position", F.col("q0").alias("mad"))
 
 
+def _z_flag(value: Column) -> Column:
+    # Infinite values leave scores undefined (NaN), which are not outliers.
+    z = F.nanvl(F.try_divide(value - F.col("mean"), F.col("sd_pop")), F.lit(None).cast("double"))
+    return F.coalesce(~F.col("constant") & (F.abs(z) > Z_LIMIT), F.lit(False))
+
+
 def _flags(value: Column) -> tuple[Column, Column, Column]:
     iqr_flag = (value < F.col("lower")) | (value > F.col("upper"))
-    # Infinite values leave scores undefined (NaN), which are not outliers.
     undefined = F.lit(None).cast("double")
-    z = F.nanvl(F.try_divide(value - F.col("mean"), F.col("sd_pop")), undefined)
-    z_flag = ~F.col("constant") & (F.abs(z) > Z_LIMIT)
     mz = F.nanvl(F.try_divide(MODIFIED_Z_SCALE * (value - F.col("median")), F.col("mad")), undefined)
     mz_flag = (F.col("mad") != 0) & (F.abs(mz) > MODIFIED_Z_LIMIT)
-    return iqr_flag, F.coalesce(z_flag, F.lit(False)), F.coalesce(mz_flag, F.lit(False))
+    return iqr_flag, _z_flag(value), F.coalesce(mz_flag, F.lit(False))
 
 
 def outlier_counts(df: DataFrame, stats: DataFrame | None = None) -> DataFrame:
@@ -91,8 +97,18 @@ def outliers_iqr(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     return c.select("column_name", "lower", "upper", F.col("iqr_count").alias("count"), _pct("iqr_count").alias("pct"))
 
 
+def _z_counts(df: DataFrame) -> DataFrame:
+    """Means, spreads and z-score outliers, which need no quantile."""
+    names = numeric_columns(df)
+    stats = with_moments(column_stats(df, names=names).where(F.col("role") == "numeric")).where(F.col("n") >= MIN_VALUES)
+    stats = stats.select("position", "column_name", "n", "mean", "sd_pop", (F.col("min") == F.col("max")).alias("constant"))
+    values = long_values(df, names).join(F.broadcast(stats.drop("column_name")), "position")
+    counts = values.groupBy("position").agg(F.count_if(_z_flag(F.col("value"))).alias("z_count"))
+    return stats.join(counts, "position", "left").orderBy("position")
+
+
 def outliers_zscore(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
-    c = counts if counts is not None else outlier_counts(df)
+    c = counts if counts is not None else _z_counts(df)
     return c.select("column_name", "mean", F.col("sd_pop").alias("sd"), F.col("z_count").alias("count"),
                     _pct("z_count").alias("pct"))
 
@@ -111,7 +127,7 @@ def outliers_consensus(df: DataFrame, counts: DataFrame | None = None) -> DataFr
 def outlier_rows(df: DataFrame, id_cols: Sequence[str], stats: DataFrame | None = None) -> DataFrame:
     """Every (row, column) cell outside that column's IQR bounds, identified by
     ``id_cols``; unbounded and never collected."""
-    stats = stats if stats is not None else outlier_stats(df)
+    stats = stats if stats is not None else iqr_bounds(numeric_summary(df))
     bounds = stats.select("position", "lower", "upper")
     values = long_values(df, numeric_columns(df), extra=id_cols).join(F.broadcast(bounds), "position")
     out = (F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablescope.functions.stats import column_schema_frame
 from tablescope.functions.columns import string_columns
 from tablescope.operators.coltypes import distinct_counts, distinct_values
-from tablescope.operators.summary import numeric_moments
+from tablescope.operators.summary import shape_moments
 
 # A numeric column is highly skewed when abs(skewness) exceeds this.
 SKEW_LIMIT = 5.0
@@ -28,7 +28,7 @@ def constant_columns(df: DataFrame, counts: DataFrame | None = None) -> DataFram
 
 
 def skewed_columns(df: DataFrame, moments: DataFrame | None = None, limit: float = SKEW_LIMIT) -> DataFrame:
-    moments = moments if moments is not None else numeric_moments(df)
+    moments = moments if moments is not None else shape_moments(df)
     return moments.where(F.abs(F.col("skewness")) > limit).select("column_name", "skewness")
 
 

@@ -98,6 +98,13 @@ def numeric_summary(df: DataFrame, by: Sequence[str] = (), names: Sequence[str]
     )
 
 
+def shape_moments(df: DataFrame) -> DataFrame:
+    """``column_name, n, skewness, kurtosis`` per numeric column, from one
+    aggregate without any quantile."""
+    stats = with_moments(column_stats(df, names=numeric_columns(df)).where(F.col("role") == "numeric"))
+    return stats.orderBy("position").select("column_name", "n", "skewness", "kurtosis")
+
+
 def numeric_describe(df: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per numeric column."""
     s = summary if summary is not None else numeric_summary(df)
