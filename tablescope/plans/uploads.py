@@ -16,6 +16,7 @@ loses none, and the summary is always recomputed from the same input.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,6 @@ from tablescope.operators.quality import (
 from tablescope.operators.summary import FIXED_WIDTHS
 from tablescope.plans.report import profile_report
 from tablescope.sources import csv_text
-from tablescope.sources.loading import drop_empty_columns
 
 MAX_FILE_BYTES = 104_857_600
 MAX_ROWS = 1_000_000
@@ -182,8 +182,10 @@ def profile_uploads(raw: DataFrame, folder: str) -> DataFrame:
     accepted one under ``folder`` (skipping those already stored)."""
     spark = raw.sparkSession
     summary = upload_summary(raw)
-    summary_dir = os.path.join(folder, "summary")
-    summary.write.mode("overwrite").parquet(summary_dir)
+    # A folder of its own, so that a later run doesn't pull the rows from under
+    # a result that is still in use.
+    summary_dir = os.path.join(folder, "summaries", uuid.uuid4().hex)
+    summary.write.parquet(summary_dir)
     summary = spark.read.parquet(summary_dir)
     accepted = [r["upload_id"] for r in summary.where("accepted").select("upload_id").orderBy("upload_id").collect()]
     if accepted:
@@ -196,7 +198,8 @@ def profile_uploads(raw: DataFrame, folder: str) -> DataFrame:
                 if _exists(spark, os.path.join(report_dir, "_SUCCESS")):
                     continue
                 table = csv_text.upload_table(cells, types, uid)
-                preview = drop_empty_columns(table.orderBy("line_no").limit(PREVIEW_ROWS))
+                empty = types.where((F.col("upload_id") == uid) & (F.col("non_null") == 0)).select("column_name").collect()
+                preview = table.orderBy("line_no").limit(PREVIEW_ROWS).drop(*[r["column_name"] for r in empty])
                 preview.write.mode("overwrite").parquet(os.path.join(folder, "previews", f"upload_id={uid}"))
                 profile_report(table.drop("line_no"), report_dir)
         finally:
