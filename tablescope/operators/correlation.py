@@ -104,7 +104,7 @@ def pair_moments(df: DataFrame, names: list[str] | None = None, complete_rows: b
     # Every pair of the schema, whether or not a row holds both values.
     return (
         first.join(F.broadcast(second), F.col("i") <= F.col("j"))
-        .join(total, ["i", "j"], "left")
+        .join(F.broadcast(total), ["i", "j"], "left")
         .select(
             "i", "j", "feature1", "feature2", F.coalesce("n", F.lit(0)).alias("n"),
             F.when(n.isNotNull(), cov).alias("cov"), F.when(n.isNotNull(), var1).alias("var1"),

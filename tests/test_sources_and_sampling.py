@@ -83,8 +83,8 @@ def test_stratified_split_quotas(spark):
     test = {r["y"]: r["count"] for r in split.where("__split = 'test'").groupBy("y").count().collect()}
     assert test == {"a": 14, "b": 4, "c": 2}
     again = features.stratified_split(df.repartition(5), "y", ("id",))
-    assert sorted(r["id"] for r in split.where("split='test'").collect()) == sorted(
-        r["id"] for r in again.where("split='test'").collect())
+    assert sorted(r["id"] for r in split.where("__split = 'test'").collect()) == sorted(
+        r["id"] for r in again.where("__split = 'test'").collect())
 
 
 def test_folds_balanced_per_class(spark):
