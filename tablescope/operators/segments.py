@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.functions.columns import col, join_on_keys, numeric_columns
+from tablescope.functions.columns import join_on_keys, numeric_columns
 from tablescope.functions.stats import column_stats, long_values, quantiles
 from tablescope.operators.outliers import IQR_FACTOR, MIN_VALUES
 

@@ -8,8 +8,6 @@ row's values and a copy number, which depend neither on files nor partitions.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

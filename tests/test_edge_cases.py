@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablescope.functions.quantiles import frequency_table, grouped_quantiles
 from tablescope.operators import correlation, distribution, missing, outliers, summary
