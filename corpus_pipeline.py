@@ -32,8 +32,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes every line that repeats an earlier one; a document may end up
-    empty.  ``n_chars`` follows the text."""
-    cleaned = lines.remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    empty.  ``n_chars`` follows the text.  ``docs`` are read from files."""
+    cleaned = lines.remove_repeated_lines(docs, from_files=True).withColumn("n_chars", F.length("text").cast("long"))
     return cleaned.select(docs.columns)
 
 

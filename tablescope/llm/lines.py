@@ -28,14 +28,13 @@ from .words import mix, powers, split_words, text_slices
 #: changed word leaves four fifths of the line.
 MIN_WORDS = 5
 
-_LINES = "doc_id long, line_no int, hash long, halves array<long>"
-_VARIANTS = "doc_id long, line_no int, kind string, key long"
+_LINES = "doc_id long, row long, line_no int, hash long, halves array<long>"
+_VARIANTS = "doc_id long, row long, line_no int, kind string, key long"
 
 
 def _line_rows(min_words: int):
-    schema = pa.schema(
-        [("doc_id", pa.int64()), ("line_no", pa.int32()), ("hash", pa.int64()), ("halves", pa.list_(pa.int64()))]
-    )
+    ids = [("doc_id", pa.int64()), ("row", pa.int64())]
+    schema = pa.schema([*ids, ("line_no", pa.int32()), ("hash", pa.int64()), ("halves", pa.list_(pa.int64()))])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,7 +56,7 @@ def _line_rows(min_words: int):
                 offsets = np.concatenate([[0], np.cumsum(np.where(n >= min_words, 4, 0))])
                 yield pa.record_batch(
                     [
-                        part.column("doc_id").take(pa.array(text)),
+                        *(part.column(name).take(pa.array(text)) for name, _ in ids),
                         pa.array((line[first] - text - before[text]).astype(np.int32)),
                         pa.array(spans(first, end, 0)),
                         pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(halves.ravel())),
@@ -85,7 +84,7 @@ def _variant_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             kinds += ["f"] + ["d"] * n + ["s"] * n
             keys += [mix(before[n : n + 1]), without, place]
             counts.append(2 * n + 1)
-        lines = batch[["doc_id", "line_no"]].loc[batch.index.repeat(counts)]
+        lines = batch[["doc_id", "row", "line_no"]].loc[batch.index.repeat(counts)]
         yield lines.assign(kind=kinds, key=np.concatenate(keys).view(np.int64)).astype({"doc_id": "Int64"})
 
 
@@ -126,7 +125,7 @@ def _without(texts: pd.Series, numbers: pd.Series) -> pd.Series:
 
 
 def _position() -> F.Column:
-    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "line_no")
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "line_no")
 
 
 def _near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -135,15 +134,14 @@ def _near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
     candidates = (
         halves.join(shared, "half").select("first").distinct()
-        .groupBy("first.doc_id").agg(F.collect_list("first.line_no").alias("numbers"))
+        .groupBy("first.row").agg(F.collect_list("first.line_no").alias("numbers"))
     )
-    texts = docs.select("doc_id", "text").where("text is not null").withColumnRenamed("doc_id", "id")
     lines = (
-        texts.join(candidates, F.col("id").eqNullSafe(F.col("doc_id")))
-        .select("doc_id", F.explode(_pick("text", "numbers")).alias("found"))
-        .select("doc_id", "found.line_no", "found.line")
+        docs.join(candidates, "row")
+        .select("doc_id", "row", F.explode(_pick("text", "numbers")).alias("found"))
+        .select("doc_id", "row", "found.line_no", "found.line")
     )
-    lines = stored(lines.dropDuplicates(["doc_id", "line_no"]), "lines")
+    lines = stored(lines, "lines")
     variants = stored(lines.mapInPandas(_variant_rows, _VARIANTS), "variants")
     variants = variants.select(_position().alias("position"), "kind", "key", (F.col("kind") == "s").alias("by_place"))
     lines = lines.select(_position().alias("position"), "line")
@@ -159,36 +157,49 @@ def _near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     return pairs.join(lines, "position").join(earlier, "earlier").where(_one_word_apart("line", "earlier_line")).select("position")
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def _with_row(docs: DataFrame, from_files: bool) -> DataFrame:
+    """``docs`` with ``__row``, a key that stays the same whenever they are read."""
+    if from_files:
+        # Files start at far apart numbers, half the range of a long, and count on from there.
+        start = F.shiftright(F.xxhash64("_metadata.file_path"), 1)
+        return docs.select("*", (start + F.col("_metadata.row_index")).alias("__row"))
+    return stored(docs.withColumn("__row", F.monotonically_increasing_id()), "documents")
+
+
+def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, from_files: bool = False) -> DataFrame:
     """``docs`` with the same columns, its ``text`` without every line that
     repeats an earlier one, and with ``n_removed``.
 
     Earlier means a smaller ``doc_id`` (null last), then a smaller line number.
     A line of at least ``min_words`` words also goes if an earlier line, itself
     kept or not, differs by one word.  Blank lines stay; a null text stays null.
-    Rows that share an id are taken as one document and lose the same lines.
+    Every row is a document of its own: of rows that share an id or have none,
+    any may count as the earlier one.  ``from_files`` says that ``docs`` are rows
+    of Parquet files, each once; others are stored first.
     """
-    ids = docs.select(F.col("doc_id").cast("long"), "text")
-    lines = stored(ids.mapInArrow(_line_rows(min_words), _LINES), "lines")
+    docs = _with_row(docs, from_files)
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("__row").alias("row"), "text")
+    # Made twice rather than stored: the hashes of all lines take much room.
+    lines = texts.mapInArrow(_line_rows(min_words), _LINES)
     distinct = stored(
         lines.groupBy("hash").agg(F.min(_position()).alias("first"), F.min("halves").alias("halves"), F.count("*").alias("n")),
         "lines",
     )
-    near = _near_repeats(ids, distinct.where("size(halves) > 0")).withColumn("near", F.lit(True))
+    near = _near_repeats(texts, distinct.where("size(halves) > 0")).withColumn("near", F.lit(True))
     repeated = distinct.join(near.withColumnRenamed("position", "first"), "first", "left").where("n > 1 or near")
     gone = (
         lines.join(repeated.select("hash", "first", "near"), "hash")
         .where(F.col("near").isNotNull() | (F.col("first") != _position()))
-        .groupBy("doc_id").agg(F.collect_set("line_no").alias("__gone"))
-        .withColumnRenamed("doc_id", "__id")
+        .groupBy(F.col("row").alias("__row")).agg(F.collect_set("line_no").alias("__gone"))
     )
-    joined = docs.join(gone, F.col("doc_id").cast("long").eqNullSafe(F.col("__id")), "left")
+    joined = docs.join(gone, "__row", "left")
+    kept = [c for c in docs.columns if c not in ("__row", "n_removed")]
     return joined.select(
-        *[_without(docs["text"], "__gone").alias("text") if c == "text" else docs[c] for c in docs.columns if c != "n_removed"],
+        *[_without(docs["text"], "__gone").alias("text") if c == "text" else docs[c] for c in kept],
         F.coalesce(F.size("__gone"), F.lit(0)).alias("n_removed"),
     )
 
 
 def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without repeated lines: doc_id, text and n_removed."""
-    return remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"), from_files=True)

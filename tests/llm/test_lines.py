@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from tablescope.llm import lines
+from tablescope.llm.stored import stored
 
 
 def by_brute_force(texts):
@@ -40,6 +41,18 @@ def test_columns_and_odd_rows(documents, prose):
     docs = documents(rows).withColumn("hash", F.lit("clash")).withColumn("line_no", F.lit(5))
     found = lines.remove_repeated_lines(docs)
     assert found.columns == [*docs.columns, "n_removed"]
-    # Rows that share an id are one document, and one without an id comes last.
-    assert {(r["doc_id"], r["text"]) for r in found.collect()} == {(None, ""), (2, text), (3, "own line here")}
+    # Of rows that share an id one keeps the lines, and one without an id comes last.
+    kept = sorted((r["doc_id"] or 9, r["text"]) for r in found.collect())
+    assert kept == [(2, ""), (2, text), (3, "own line here"), (9, "")]
     assert lines.remove_repeated_lines(documents([])).count() == 0
+
+
+def test_rows_without_an_id_of_their_own_lose_only_their_own_repeats(documents, prose):
+    shared = prose(3, 12)
+    for doc_id, from_files in ((None, False), (None, True), (7, True)):
+        own = [prose(50 + i, 12) for i in range(6)]
+        texts = [f"{shared}\n{own[0]}", f"{own[1]}\n{shared}\n{own[2]}", own[3], f"{own[4]}\n{own[5]}\n\n{shared} more"]
+        docs = documents([(1, shared), *((doc_id, t) for t in texts)])
+        found = lines.remove_repeated_lines(stored(docs, "documents") if from_files else docs, from_files=from_files)
+        kept = {r["text"]: r["n_removed"] for r in found.collect() if r["doc_id"] != 1}
+        assert kept == {own[0]: 1, f"{own[1]}\n{own[2]}": 1, own[3]: 0, f"{own[4]}\n{own[5]}\n": 1}
