@@ -26,8 +26,10 @@ from .components import connected_components, link_groups
 from .stored import stored
 
 MIN_COSINE = 0.95
-#: Independent tables, and buckets of each that a vector enters.
+#: Independent tables with one rotation each, and buckets of each that a vector enters.
 TABLES, PROBES = 4, 3
+#: Random pairs that tell how many tables more rotations need.
+_TRIALS = 1_000
 #: Vectors a bucket is meant to hold; a fuller one is compared in several tasks.
 BUCKET_SIZE = 2_000
 
@@ -43,20 +45,20 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt(size)
 
 
-@lru_cache(maxsize=64)
+@lru_cache(maxsize=1024)
 def _signs(table: int, rotation: int, size: int) -> np.ndarray:
     return np.random.default_rng([table, rotation, size]).choice([-1.0, 1.0], (3, size))
 
 
-def buckets(vectors: np.ndarray, rotations: int) -> np.ndarray:
+def buckets(vectors: np.ndarray, rotations: int, tables: int = TABLES) -> np.ndarray:
     """Bucket codes by vector, table and probe; the first probe is home."""
     n, width = vectors.shape
     size = 1 << max(1, (width - 1).bit_length())
     padded = np.zeros((n, size))
     padded[:, :width] = vectors
-    codes = np.zeros((n, TABLES, PROBES), np.int64)
+    codes = np.zeros((n, tables, PROBES), np.int64)
     rows = np.arange(n)
-    for table in range(TABLES):
+    for table in range(tables):
         home, options, costs = np.zeros(n, np.int64), [], []
         for rotation in range(rotations):
             turned = padded
@@ -83,12 +85,12 @@ def _unit(column: pd.Series) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _enter(rotations: int):
+def _enter(rotations: int, tables: dict[int, int]):
     def enter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for width, part in batch.groupby(batch["embedding"].map(len)):
-                codes = buckets(_unit(part["embedding"]), rotations)
-                for table in range(TABLES):
+                codes = buckets(_unit(part["embedding"]), rotations, tables[width])
+                for table in range(tables[width]):
                     for probe in range(PROBES):
                         if probe and not (new := codes[:, table, probe] != codes[:, table, 0]).any():
                             continue
@@ -104,17 +106,37 @@ def _met(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a == b[..., :1]).any(axis=-1)
 
 
-def _compare(members: pd.DataFrame, rotations: int, min_cosine: float) -> pd.DataFrame:
+@lru_cache(maxsize=1024)
+def tables_for(width: int, rotations: int, min_cosine: float = MIN_COSINE) -> int:
+    """Tables that find as large a share of the pairs at ``min_cosine`` as
+    ``TABLES`` do with one rotation, by trial on random pairs."""
+    if rotations == 1:
+        return TABLES
+    a, b = np.random.default_rng(width).standard_normal((2, _TRIALS, max(2, width)))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b *= np.sqrt(1 - min_cosine**2) / np.linalg.norm(b, axis=1, keepdims=True)
+    missed = []
+    for n in (1, rotations):
+        ours, theirs = buckets(a, n), buckets(min_cosine * a + b, n)
+        met = _met(ours, theirs) | _met(theirs, ours)
+        missed.append(np.clip(1 - met.mean(), 1 / met.size, 1 - 1 / met.size))
+    return max(TABLES, int(np.ceil(TABLES * np.log(missed[0]) / np.log(missed[1]))))
+
+
+def _compare(members: pd.DataFrame, rotations: int, tables: dict[int, int], min_cosine: float) -> pd.DataFrame:
     """Links among the members of a bucket, or of one cell of a full bucket."""
     table, bucket, cell = (int(members[c].iloc[0]) for c in ("table_no", "bucket", "cell"))
     members = members.sort_values("vec_id").reset_index(drop=True)
     vectors = _unit(members["embedding"])
-    codes = buckets(vectors, rotations)
+    n_tables = tables[int(members["width"].iloc[0])]
+    codes = buckets(vectors, rotations, n_tables)
     ids, weight, home = members["vec_id"].to_numpy(), members["copies"].to_numpy(), members["home"].to_numpy()
     salt = members["salt"].to_numpy()
     groups, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-    for i in range(0, len(ids), 256):
-        a, b = np.nonzero(vectors[i : i + 256] @ vectors[i:].T >= min_cosine)
+    step = max(1, 256 * TABLES // n_tables)
+    for i in range(0, len(ids), step):
+        a, b = np.nonzero(vectors[i : i + step] @ vectors[i:].T >= min_cosine)
         a, b = a + i, b + i
         here = (a < b) & (home[a] | home[b])
         # Both salts and the cell agree in one cell of the bucket only.
@@ -151,8 +173,9 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     )
     sizes = distinct.groupBy(F.size("embedding").alias("width")).agg(F.count("*").alias("n")).collect()
     rotations = max([1, *(int(np.ceil(np.log(r["n"] / BUCKET_SIZE) / np.log(2 * max(2, r["width"])))) for r in sizes)])
+    tables = {r["width"]: tables_for(r["width"], rotations, min_cosine) for r in sizes}
     entered = distinct.select("vec_id", "copies", "embedding").mapInPandas(
-        _enter(rotations),
+        _enter(rotations, tables),
         "vec_id long, copies long, embedding array<float>, width int, table_no int, bucket long, home boolean",
     )
     bucket = ["width", "table_no", "bucket"]
@@ -163,7 +186,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     cell = F.explode(F.expr("transform(sequence(0, parts - 1), p -> least(p, salt) * 1048576 + greatest(p, salt))"))
     met = spread.withColumn("cell", cell).groupBy(*bucket, "cell")
     links = stored(
-        met.applyInPandas(lambda m: _compare(m, rotations, min_cosine), "vec_id long, links long, near_id long"), "links"
+        met.applyInPandas(lambda m: _compare(m, rotations, tables, min_cosine), "vec_id long, links long, near_id long"), "links"
     )
     groups = connected_components(links.select(F.col("vec_id").alias("a"), F.col("near_id").alias("b")))
     found = (

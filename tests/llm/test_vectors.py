@@ -31,3 +31,16 @@ def test_unusable_vectors_link_with_nothing(spark):
     assert len(found) == 16 and found[20] == (1, 20, True) and found[21] == (1, 20, False)
     assert all(found[i] == (0, i, True) for i in range(13))
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_more_rotations_find_as_many_pairs():
+    rng = np.random.default_rng(5)
+    a, b = rng.standard_normal((2, 5_000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.95 * a + np.sqrt(1 - 0.95**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    for rotations in (1, 2, 3):
+        tables = vectors.tables_for(64, rotations)
+        ours, theirs = (vectors.buckets(v, rotations, tables) for v in (a, b))
+        found = (vectors._met(ours, theirs) | vectors._met(theirs, ours)).any(axis=1)
+        assert found.mean() > 0.999, (rotations, tables)
