@@ -39,12 +39,17 @@ _TOKEN = re.compile(r"[^\W\d_]+|[.!?;:\n]")
 
 #: Word classes beside insults, in English, German, French and Spanish.
 THREATS = "kill hurt destroy beat crush töten vernichten schlagen tuer détruire frapper matar destruir golpear"
-TARGETS = "you your he she they them du dich ihr sie tu toi vous ils eux tú usted ustedes ellos"
+#: Spanish joins the object to the verb.
+AIMED_THREATS = "matarte mataros matarlos destruirte destruiros destruirlos golpearte golpearos golpearlos"
+TARGETS = (
+    "you your he him she her they them du dich dir ihr euch ihn ihm sie ihnen "
+    "tu te toi vous lui ils eux tú ti os usted ustedes ellos"
+)
 NEGATIONS = "not never isn aren nicht nie kein keine pas jamais ne nunca jamás"
 REPORTING = "said says wrote called claimed sagte schrieb nannte dit écrit appelé dijo escribió llamó"
 
-INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = range(6)
-_LISTS = {THREAT: THREATS, TARGET: TARGETS, NEGATION: NEGATIONS, REPORT: REPORTING}
+INSULT, THREAT, AIMED_THREAT, TARGET, NEGATION, REPORT, OTHER = CLASSES = range(7)
+_LISTS = {THREAT: THREATS, AIMED_THREAT: AIMED_THREATS, TARGET: TARGETS, NEGATION: NEGATIONS, REPORT: REPORTING}
 _THREAT_WEIGHT = 1.0
 
 
@@ -66,19 +71,35 @@ class Transducer:
 
 def _transducer(arcs: list[dict[int, int]], weights: list[dict[int, float]]) -> Transducer:
     """Arcs that aren't named stay in their state, weights that aren't are 1."""
-    step = np.array([[arc.get(c, i) for c in range(6)] for i, arc in enumerate(arcs)])
-    return Transducer(step, np.array([[w.get(c, 1.0) for c in range(6)] for w in weights]))
-
-
-#: An attack weighs more after its target, and a threat counts only there.
-AIMED = _transducer([{TARGET: 1}, {}], [{THREAT: 0.0}, {INSULT: 1.25}])
-#: An attack at most two words after a negation weighs less.
-NEGATED = _transducer(
-    [{NEGATION: 1}, {c: 1 if c == NEGATION else 2 for c in range(6)}, {c: 1 if c == NEGATION else 0 for c in range(6)}],
-    [{}, {INSULT: 0.7, THREAT: 0.0}, {INSULT: 0.7, THREAT: 0.0}],
+    step = np.array([[arc.get(c, i) for c in CLASSES] for i, arc in enumerate(arcs)])
+    return Transducer(step, np.array([[w.get(c, 1.0) for c in CLASSES] for w in weights]))
+
+
+def _negated() -> Transducer:
+    """States are the words since a negation (0 for none near) and what threat
+    waits for its target: none, a plain one, or only negated ones."""
+    none, plain, negated = range(3)
+    arcs, weights = [], []
+    for waiting in (none, plain, negated):
+        for near in range(3):
+            threat = plain if waiting == plain or not near else negated
+            after = {c: {THREAT: threat, TARGET: none, AIMED_THREAT: none}.get(c, waiting) for c in CLASSES}
+            arcs.append({c: 3 * after[c] + (1 if c == NEGATION else (0, 2, 0)[near]) for c in CLASSES})
+            weights.append({INSULT: 0.7, THREAT: 0.0, AIMED_THREAT: 0.0} if near else {})
+            weights[-1][TARGET] = float(waiting != negated)
+    return _transducer(arcs, weights)
+
+
+#: An attack weighs more after its target.  A threat counts at once there, and
+#: otherwise waits (state 2) and counts when its target follows.
+AIMED = _transducer(
+    [{TARGET: 1, THREAT: 2, AIMED_THREAT: 1}, {}, {TARGET: 1, AIMED_THREAT: 1}],
+    [{THREAT: 0.0, TARGET: 0.0}, {INSULT: 1.25, TARGET: 0.0}, {THREAT: 0.0}],
 )
+#: An attack at most two words after a negation weighs less.
+NEGATED = _negated()
 #: What somebody is said to have said weighs less.
-REPORTED = _transducer([{REPORT: 1}, {}], [{}, {INSULT: 0.7, THREAT: 0.5}])
+REPORTED = _transducer([{REPORT: 1}, {}], [{}, {INSULT: 0.7, THREAT: 0.5, AIMED_THREAT: 0.5, TARGET: 0.5}])
 GRAMMAR = reduce(lambda a, b: a @ b, (AIMED, NEGATED, REPORTED))
 
 
@@ -94,7 +115,7 @@ class Lexicon(dict):
         begun = (self.insults.get(word[:n] + "-", 0.0) for n in BEGINNINGS if n < len(word))
         weight = max(self.insults.get(word, 0.0), *begun, 0.0)
         kind = INSULT if weight else self.listed.get(word, OTHER)
-        found = self[word] = (kind, weight or _THREAT_WEIGHT * (kind == THREAT))
+        found = self[word] = (kind, weight or _THREAT_WEIGHT * (kind in (THREAT, AIMED_THREAT)))
         return found
 
     def score(self, text: str | None) -> float:
@@ -110,7 +131,9 @@ class Lexicon(dict):
                 clauses.append(0.0)
                 state = 0
             else:
-                clauses[-1] += token[1] * GRAMMAR.weight[state, token[0]] if token[1] else 0.0
+                # A target has no weight of its own but that of the threat that waits for it.
+                weight = _THREAT_WEIGHT if token[0] == TARGET else token[1]
+                clauses[-1] += weight * GRAMMAR.weight[state, token[0]] if weight else 0.0
                 state = GRAMMAR.step[state, token[0]]
         return 0.9 * max(clauses) + 0.1 * sum(clauses)
 

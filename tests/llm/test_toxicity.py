@@ -16,6 +16,16 @@ def test_clauses_weigh_target_negation_and_reported_speech():
     assert [lexicon.score(t) for t in (None, "", "...", "fine words")] == [0.0] * 4
 
 
+def test_threats_count_before_and_after_their_target():
+    # Threats made up for the test.
+    score = toxicity.Lexicon({}).score
+    for text in ("You I will kill", "I will kill you", "Ich werde dich töten", "Je vais te tuer", "Te voy a matar", "Voy a matarte", "kill or hurt you"):
+        assert score(text) == 1.0, text
+    assert score("He said: fine. She wrote I will kill you") == 0.5
+    for text in ("I will never kill you", "never kill any one of you", "kill time. You know", "no voy a leer", "you and them"):
+        assert score(text) == 0.0, text
+
+
 def test_insults_are_learned_from_labels(spark, prose):
     rows = [(prose(i, 40) + (" zounder" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
     insults = toxicity.learn_insults(spark.createDataFrame(rows, "text string, label int"))
