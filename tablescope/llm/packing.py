@@ -10,11 +10,12 @@ then numbered within their length and take their places in parallel.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -42,16 +43,20 @@ class Encoder(dict):
 
     A single space before a word always starts a token, so texts are cut there
     and each distinct word is encoded once.  Texts with wider white space are
-    encoded whole.  Strings that name special tokens are ordinary text.
+    encoded whole, and so are those that hold an added token of the vocabulary,
+    such as ``<|endoftext|>``, which has an id of its own.  Added tokens are
+    listed in the JSON file beside the ranks.
     """
 
     def __init__(self, vocabulary: str):
         super().__init__()
         with open(vocabulary, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode_ordinary = tiktoken.Encoding(
-            "bytes", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
+        with open(os.path.splitext(vocabulary)[0] + ".json", encoding="utf-8") as described:
+            added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
+        encoding = tiktoken.Encoding("bytes", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+        self.added, self.encode_ordinary = tuple(added), encoding.encode_ordinary
+        self.encode_added = partial(encoding.encode, allowed_special="all")
 
     def __missing__(self, word: str) -> bytes:
         ids = self[word] = self._whole(" " + word)
@@ -61,6 +66,8 @@ class Encoder(dict):
         return np.array(self.encode_ordinary(text), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            return np.array(self.encode_added(text), "<u4").tobytes()
         if _WIDE_SPACE.search(text) or text.endswith(" "):
             return self._whole(text)
         first, *rest = text.split(" ")

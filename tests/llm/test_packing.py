@@ -13,14 +13,13 @@ VOCABULARY = os.path.join(FOLDER, packing.VOCABULARY)
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    made = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    made.encode_special_tokens = True
-    return made
+    return Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
 
 
 def test_ids_equal_the_tokenizers(tokenizer, odd_texts):
     encode = packing.Encoder(VOCABULARY).encode
     spaced = ["a  b", "a ", " ", " a b", "a\n b", "a \nb", "x   y", "a  b", "it's 's 12 a1 \t", "\n\nb c", "<|endoftext|> x", "日本 語 🙂 ok"]
+    spaced += ["end <|endoftext|> next", "a<|endoftext|>b  <|endoftext|>", " \n<|endoftext|><|endoftext|>\n\n c", "<|endoftext|", "it<|endoftext|>'s "]
     for text in [t or "" for t in odd_texts] + spaced:
         assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text[:30])
 
