@@ -15,11 +15,12 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,10 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How the vocabulary was built to cut text before merging bytes.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WIDE_SPACE = re.compile(r"\s\s")
+#: tiktoken gives up on a million white-space characters in a row; texts with
+#: half as many go to the slower library.
+_LONG_SPACE = 500_000
+_LONG_SPACE_RUN = re.compile(rf"\s{{{_LONG_SPACE}}}")
 #: Words whose ids a task remembers.
 _REMEMBERED = 300_000
 #: Pieces of one length numbered together in one window.
@@ -52,22 +57,32 @@ class Encoder(dict):
         super().__init__()
         with open(vocabulary, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        with open(os.path.splitext(vocabulary)[0] + ".json", encoding="utf-8") as described:
+        self.described = os.path.splitext(vocabulary)[0] + ".json"
+        with open(self.described, encoding="utf-8") as described:
             added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
-        encoding = tiktoken.Encoding("bytes", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=added)
-        self.added, self.encode_ordinary = tuple(added), encoding.encode_ordinary
-        self.encode_added = partial(encoding.encode, allowed_special="all")
+        self.added = tuple(added)
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
+        self._fast = tiktoken.Encoding("bytes", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+
+    def ids(self, text: str, added: bool = False) -> list[int]:
+        """Token ids of ``text``; strings of added tokens count as such, or as
+        plain text."""
+        if len(text) >= _LONG_SPACE and _LONG_SPACE_RUN.search(text):
+            slow = tokenizers.Tokenizer.from_file(self.described)
+            slow.encode_special_tokens = not added
+            return slow.encode(text, add_special_tokens=False).ids
+        return self._fast.encode(text, allowed_special="all") if added else self._fast.encode_ordinary(text)
 
     def __missing__(self, word: str) -> bytes:
         ids = self[word] = self._whole(" " + word)
         return ids
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.encode_ordinary(text), "<u4").tobytes()
+    def _whole(self, text: str, added: bool = False) -> bytes:
+        return np.array(self.ids(text, added), "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self.added):
-            return np.array(self.encode_added(text), "<u4").tobytes()
+            return self._whole(text, added=True)
         if _WIDE_SPACE.search(text) or text.endswith(" "):
             return self._whole(text)
         first, *rest = text.split(" ")

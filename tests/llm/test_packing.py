@@ -24,6 +24,12 @@ def test_ids_equal_the_tokenizers(tokenizer, odd_texts):
         assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text[:30])
 
 
+def test_long_runs_of_white_space(tokenizer):
+    encode = packing.Encoder(VOCABULARY).encode
+    for text in (" " * 2_000_000, "a" + "\t" * 2_000_000 + "b", "\n" * 2_000_000 + "<|endoftext|>"):
+        assert np.array_equal(np.frombuffer(encode(text), "<u4"), tokenizer.encode(text, add_special_tokens=False).ids)
+
+
 def test_patterns_use_every_length_once():
     rng = np.random.default_rng(2)
     counts = {int(n): int(c) for n, c in zip(rng.choice(np.arange(1, 1025), 300, replace=False), rng.integers(1, 500, 300))}
