@@ -5,20 +5,21 @@ the text is cut, so every group holds the fewest tokens of both that spell the
 same bytes.  Counted over a corpus, the tokens that end together show which
 token of one vocabulary stands for which of the other.
 
-A single space between two visible characters always starts a token in both
-vocabularies, so texts are cut there first and each distinct stretch is encoded
-and aligned once per task.
+A single space or line end between two visible characters always starts a token
+in both vocabularies, so texts are cut there first and each distinct stretch is
+encoded and aligned once per task.
 """
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
-from typing import NamedTuple
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +37,9 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 #: Ids of both vocabularies stay below this, so a pair is one number.
 ID_RANGE = 1 << 20
-_STRETCH = re.compile(r"(?<=\S) (?=\S)")
+_STRETCH = re.compile(r"(?<=\S)(?=[ \n]\S)")
 #: Stretches whose alignment a task remembers.
-_REMEMBERED = 200_000
+_REMEMBERED = 400_000
 #: Pairs with at least one in so many of all links are sent to every task: there
 #: can't be more of them than this number.
 _FREQUENT_PAIRS = 100_000
@@ -50,22 +51,16 @@ _FOUND = pa.schema([
 ])
 
 
-class Aligned(NamedTuple):
-    """A stretch's token counts, its groups written as ``a1,a2|b1;a3|b2,b3`` and
-    its links as little-endian 64-bit numbers."""
+#: Of a stretch: its tokens in both vocabularies, its number of groups, the groups
+#: written as ``a1,a2|b1;a3|b2,b3`` and its links as 64-bit numbers in memory order.
+Aligned = tuple[int, int, int, str, bytes]
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    links: bytes
 
-
-def align(a_ids: list[int], a_sizes: list[int], b_ids: list[int], b_sizes: list[int]) -> Iterator[tuple[list[int], list[int]]]:
+def align(a_ids: list[int], a_sizes: Iterable[int], b_ids: list[int], b_sizes: Iterable[int]) -> Iterator[tuple[list[int], list[int]]]:
     """Groups of tokens that cover the same bytes, as few as possible in each;
     ``a_sizes`` and ``b_sizes`` are the tokens' lengths in bytes."""
-    a_ends = {end: n for n, end in enumerate(accumulate(a_sizes), 1)}
-    b_ends = {end: n for n, end in enumerate(accumulate(b_sizes), 1)}
+    a_ends = dict(zip(accumulate(a_sizes), count(1)))
+    b_ends = dict(zip(accumulate(b_sizes), count(1)))
     a_from = b_from = 0
     for end in sorted(a_ends.keys() & b_ends.keys()):
         yield a_ids[a_from : a_ends[end]], b_ids[b_from : b_ends[end]]
@@ -73,8 +68,8 @@ def align(a_ids: list[int], a_sizes: list[int], b_ids: list[int], b_sizes: list[
 
 
 class Aligner(dict):
-    """Alignments by stretch of text without the space before it; ``None`` for a
-    stretch that the pieces don't spell byte for byte."""
+    """Alignments by stretch of text, the space or line end before it included;
+    ``None`` for a stretch that the pieces don't spell byte for byte."""
 
     def __init__(self, byte_vocabulary: str, piece_vocabulary: str):
         super().__init__()
@@ -91,19 +86,22 @@ class Aligner(dict):
         if len(self) > _REMEMBERED:
             self.clear()
         new = [s for s in stretches if s not in self]
-        for stretch, b_ids in zip(new, self.pieces.encode(new, num_threads=1), strict=True):
-            self[stretch] = self._aligned(" " + stretch, b_ids)
+        # The encoder of pieces puts a space before every text.
+        found = self.pieces.encode([s.removeprefix(" ") for s in new], num_threads=1)
+        for stretch, b_ids in zip(new, found, strict=True):
+            self[stretch] = self._aligned(stretch, b_ids if stretch.startswith(" ") else b_ids[1:])
 
     def _aligned(self, text: str, b_ids: list[int]) -> Aligned | None:
         spelled = [self.spelled[b] for b in b_ids]
         if b"".join(spelled) != text.encode():
             return None
         a_ids = self.encoder.ids(text)
-        groups = list(align(a_ids, [self.encoder.sizes[a] for a in a_ids], b_ids, list(map(len, spelled))))
-        # Within a group only the last two tokens end together.
-        links = np.array([a[-1] * ID_RANGE + b[-1] for a, b in groups], "<i8").tobytes()
-        written = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
-        return Aligned(len(a_ids), len(b_ids), len(groups), written, links)
+        groups, links = [], array("q")
+        for a, b in align(a_ids, map(self.encoder.sizes.__getitem__, a_ids), b_ids, map(len, spelled)):
+            groups.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
+            # Within a group only the last two tokens end together.
+            links.append(a[-1] * ID_RANGE + b[-1])
+        return len(a_ids), len(b_ids), len(groups), ";".join(groups), links.tobytes()
 
     def document(self, stretches: list[str]) -> tuple | None:
         """Counts, groups' hash, distinct links and how often each occurs."""
@@ -111,14 +109,17 @@ class Aligner(dict):
         if not found or None in found:
             return None
         n_a, n_b, n_groups, groups, links = zip(*found)
-        pairs, times = np.unique(np.frombuffer(b"".join(links), "<i8"), return_counts=True)
+        pairs, times = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
         digest = hashlib.sha256(";".join(groups).encode()).hexdigest()
         return sum(n_a), sum(n_b), sum(n_groups), int(times.sum()), digest, pairs, times
 
 
 @lru_cache(maxsize=1)
 def aligner(byte_vocabulary: str, piece_vocabulary: str) -> Aligner:
-    return Aligner(byte_vocabulary, piece_vocabulary)
+    made = Aligner(byte_vocabulary, piece_vocabulary)
+    # The garbage collector would walk through all known stretches again and again.
+    gc.freeze()
+    return made
 
 
 def aligned_documents(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str) -> DataFrame:
@@ -135,7 +136,7 @@ def aligned_documents(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: s
         nothing = (0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64))
         for batch in batches:
             for part in text_slices(batch):
-                texts = [_STRETCH.split(text) if text else [] for text in part.column("text").to_pylist()]
+                texts = [_STRETCH.split(" " + text) if text else [] for text in part.column("text").to_pylist()]
                 known.learn({stretch for text in texts for stretch in text})
                 *numbers, digests, pairs, times = zip(*[known.document(text) or nothing for text in texts])
                 offsets = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
