@@ -3,39 +3,22 @@
 Quantiles follow the linear rule: position ``p * (n - 1)`` in the sorted
 values (0-based), interpolating between the two closest ranks.
 
-Spark's exact ``percentile`` aggregate keeps a map of distinct value to count
-per group, so one group with billions of distinct values would have to fit in
-one task.  This module therefore works from a frequency table ``(keys, value,
-weight)`` and splits groups by their number of distinct values:
-
-* groups with at most ``distinct_limit`` distinct values use ``percentile``
-  with the weight as frequency, a buffer with a proven size bound;
-* larger groups locate each needed order statistic by histogram refinement:
-  every round counts the values of the current candidate range in
-  ``buckets`` equal-width buckets, keeps the bucket that holds the wanted
-  rank and narrows the range to it.  Each round is one distributed
-  aggregation whose result has at most ``targets * buckets`` rows, and once a
-  range holds few enough distinct values the rank is read off with a running
-  sum over that range alone.
-
-Both paths are exact; the split only changes how much memory one task needs.
+Spark's exact ``percentile`` keeps a map of distinct values per group, so a
+group with billions of them would have to fit in one task.  Here the values'
+frequency table is stored in ranges; the ranges' totals say which range holds
+each wanted rank, and only those ranges are read again and summed up.  No task
+sees more than a range and nothing passes through the driver.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tablescope.functions.columns import join_on_keys
-
-DEFAULT_DISTINCT_LIMIT = 1_000_000
-_FINAL_LIMIT = 200_000
-_BUCKETS = 1024
-_MAX_ROUNDS = 64
+from tablescope.functions.columns import col
+from tablescope.functions.ranges import in_ranges, range_starts, running_in_range
 
 
 def frequency_table(long_df: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
@@ -51,161 +34,42 @@ def frequency_table(long_df: DataFrame, keys: Sequence[str], value: str = "value
     )
 
 
-def _targets(probs: Sequence[float]) -> list[float]:
-    return [float(p) for p in probs]
-
-
 def grouped_quantiles(
-    freq: DataFrame,
-    keys: Sequence[str],
-    probs: Sequence[float],
-    value: str = "value",
-    weight: str = "weight",
-    distinct_limit: int = DEFAULT_DISTINCT_LIMIT,
-    prefix: str = "q",
-    max_values: int | None = None,
+    freq: DataFrame, keys: Sequence[str], probs: Sequence[float], value: str = "value", prefix: str = "q"
 ) -> DataFrame:
-    """Exact quantiles per key from a frequency table.
+    """Exact quantiles per key from a frequency table with a ``weight``.
 
     Returns ``keys`` plus ``n`` (total weight) and one double column per
     probability, named ``{prefix}0``, ``{prefix}1``, ... in the order given.
-    Keys with no values do not appear.  ``max_values``, an upper bound on the
-    values behind any one key (such as the table's row count), skips the
-    size check when it already proves every key small.
+    Keys with no values do not appear.
     """
     keys = list(keys)
-    probs = _targets(probs)
-    names = [f"{prefix}{i}" for i in range(len(probs))]
-    pct = F.percentile(F.col(value), F.array(*[F.lit(p) for p in probs]), F.col(weight))
-    if max_values is not None and max_values <= distinct_limit:
-        small = freq.groupBy(*keys).agg(F.sum(weight).alias("n"), pct.alias("_q"))
-        return small.select(*keys, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-    sizes = freq.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_distinct"), F.sum(weight).alias("n")
-    )
-    largest = sizes.agg(F.max("_distinct")).first()[0]
-    if largest is None:
-        return sizes.select(*keys, "n", *[F.lit(None).cast("double").alias(n) for n in names]).limit(0)
-
-    if largest <= distinct_limit:
-        small = freq.groupBy(*keys).agg(F.sum(weight).alias("n"), pct.alias("_q"))
-        return small.select(*keys, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-
-    small_keys = sizes.where(F.col("_distinct") <= distinct_limit).select(*keys)
-    small = (
-        join_on_keys(freq, small_keys, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.sum(weight).alias("n"), pct.alias("_q"))
-        .select(*keys, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-    )
-    large_sizes = sizes.where(F.col("_distinct") > distinct_limit)
-    large = _refined_quantiles(freq, large_sizes, keys, probs, value, weight, names)
-    return small.unionByName(large)
-
-
-def _refined_quantiles(freq, large_sizes, keys, probs, value, weight, names):
-    """Order statistics of the large groups by histogram refinement."""
-    spark = freq.sparkSession
-    rows = large_sizes.select(*keys, "n").collect()
-    # one target per (key, needed 0-based rank)
-    targets = []
-    for r in rows:
-        key = tuple(r[k] for k in keys)
-        n = r["n"]
-        for p in probs:
-            pos = p * (n - 1)
-            for rank in {math.floor(pos), math.ceil(pos)}:
-                targets.append((key, rank))
-    targets = sorted(set(targets), key=lambda t: (repr(t[0]), t[1]))
-    bounds = (
-        join_on_keys(freq, large_sizes, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
-        .collect()
-    )
-    key_bounds = {tuple(b[k] for k in keys): (b["lo"], b["hi"]) for b in bounds}
-    # state: target id -> [key, rank within range, lo, hi]
-    state = {i: [key, rank, *key_bounds[key]] for i, (key, rank) in enumerate(targets)}
-    open_ids = set(state)
-    key_fields = [f for f in freq.schema.fields if f.name in keys]
-    schema = T.StructType(
-        [T.StructField("_t", T.IntegerType())]
-        + key_fields
-        + [T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType())]
-    )
-    for _ in range(_MAX_ROUNDS):
-        if not open_ids:
-            break
-        cand = spark.createDataFrame(
-            [(i, *state[i][0], float(state[i][2]), float(state[i][3])) for i in sorted(open_ids)],
-            schema,
-        )
-        in_range = join_on_keys(freq, F.broadcast(cand), keys).where(
-            (F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))
-        )
-        span = F.col("_hi") / 2 - F.col("_lo") / 2
-        pos = F.try_divide(F.col(value) / 2 - F.col("_lo") / 2, span)
-        bucket = F.least(
-            F.lit(_BUCKETS - 1), F.greatest(F.lit(0), F.floor(F.coalesce(pos, F.lit(0.0)) * _BUCKETS))
-        )
-        hist = (
-            in_range.groupBy("_t", bucket.alias("_b"))
-            .agg(
-                F.sum(weight).alias("_w"),
-                F.count(F.lit(1)).alias("_d"),
-                F.min(value).alias("_vmin"),
-                F.max(value).alias("_vmax"),
-            )
-            .collect()
-        )
-        by_target: dict[int, list] = {}
-        for h in hist:
-            by_target.setdefault(h["_t"], []).append(h)
-        for t, buckets in by_target.items():
-            buckets.sort(key=lambda h: h["_b"])
-            key, rank, lo, hi = state[t]
-            total_d = sum(h["_d"] for h in buckets)
-            cum = 0
-            for h in buckets:
-                if cum + h["_w"] > rank:
-                    state[t] = [key, rank - cum, h["_vmin"], h["_vmax"]]
-                    if h["_d"] <= _FINAL_LIMIT or h["_d"] == total_d or h["_vmin"] == h["_vmax"]:
-                        open_ids.discard(t)
-                    break
-                cum += h["_w"]
-    picks = spark.createDataFrame(
-        [(i, *state[i][0], float(state[i][2]), float(state[i][3])) for i in state], schema
-    )
-    ranks = spark.createDataFrame([(i, state[i][1]) for i in state], "_t int, _rank long")
-    picks = picks.join(ranks, "_t")
-    w = Window.partitionBy("_t").orderBy(value)
-    chosen = (
-        join_on_keys(freq, F.broadcast(picks), keys)
-        .where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-        .withColumn("_cum", F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .where((F.col("_cum") > F.col("_rank")) & (F.col("_cum") - F.col(weight) <= F.col("_rank")))
-        .select("_t", F.col(value).alias("_v"))
-        .collect()
-    )
-    picked = {r["_t"]: r["_v"] for r in chosen}
-    out = []
-    by_key = {}
-    for i, (key, rank) in enumerate(targets):
-        by_key[(key, rank)] = picked[i]
-    for r in rows:
-        key = tuple(r[k] for k in keys)
-        n = r["n"]
-        vals = []
-        for p in probs:
-            pos = p * (n - 1)
-            lo_v = by_key[(key, math.floor(pos))]
-            hi_v = by_key[(key, math.ceil(pos))]
-            frac = pos - math.floor(pos)
-            vals.append(lo_v if frac == 0 else lo_v + frac * (hi_v - lo_v))
-        out.append((*key, n, *vals))
-    out_schema = T.StructType(
-        key_fields
-        + [T.StructField("n", T.LongType())]
-        + [T.StructField(n, T.DoubleType()) for n in names]
-    )
-    return spark.createDataFrame(out, out_schema)
+    ranged = in_ranges(freq.select(*[col(k) for k in keys], F.col(value).alias("_value"), "weight"), keys, "_value")
+    starts = range_starts(ranged, keys, ["weight"])
+    last = F.col("all_weight") - 1
+    places = [F.lit(float(p)) * last for p in probs]
+    ranks = [(F.floor(place), F.least(F.ceil(place), last)) for place in places]
+
+    def within(rank: Column, first: Column, beyond: Column) -> Column:
+        return (rank >= first) & (rank < beyond)
+
+    def any_within(first: Column, beyond: Column) -> Column:
+        return F.exists(F.array(*[r for pair in ranks for r in pair]), lambda r: within(r, first, beyond))
+
+    needed = starts.where(any_within(F.col("start_weight"), F.col("start_weight") + F.col("in_weight")))
+    rows = running_in_range(ranged, needed, keys, "_value", ["weight"])
+    first, beyond = F.col("up_to_weight") - F.col("weight"), F.col("up_to_weight")
+    picked = rows.where(any_within(first, beyond))
+    ends = [
+        F.max(F.when(within(rank, first, beyond), F.col("_value"))).cast("double").alias(f"_{side}{i}")
+        for i, pair in enumerate(ranks) for side, rank in zip(("low", "high"), pair)
+    ]
+    found = picked.groupBy(*[col(k) for k in keys], F.col("all_weight").alias("n")).agg(*ends)
+
+    def between(i: int) -> Column:
+        low, high = F.col(f"_low{i}"), F.col(f"_high{i}")
+        place = F.lit(float(probs[i])) * (F.col("n") - 1)
+        # Equal ends may both be infinite, and then have no difference.
+        return F.when(low == high, low).otherwise(low + (place - F.floor(place)) * (high - low)).alias(f"{prefix}{i}")
+
+    return found.select(*[col(k) for k in keys], "n", *map(between, range(len(probs))))

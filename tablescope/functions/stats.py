@@ -27,7 +27,7 @@ from tablescope.functions.columns import (
     text_form,
     type_name,
 )
-from tablescope.functions.quantiles import DEFAULT_DISTINCT_LIMIT, frequency_table, grouped_quantiles
+from tablescope.functions.quantiles import frequency_table, grouped_quantiles
 
 
 
@@ -204,7 +204,6 @@ def quantiles(
     names: Sequence[str],
     probs: Sequence[float],
     by: Sequence[str] = (),
-    distinct_limit: int = DEFAULT_DISTINCT_LIMIT,
     prefix: str = "q",
 ) -> DataFrame:
     """Exact interpolated quantiles of numeric columns, per group.
@@ -213,8 +212,7 @@ def quantiles(
     without values are absent.
     """
     freq = frequencies(long_values(df, names, by), by)
-    return grouped_quantiles(freq, [*by, "position", "column_name"], probs,
-                             distinct_limit=distinct_limit, prefix=prefix, max_values=df.count())
+    return grouped_quantiles(freq, [*by, "position", "column_name"], probs, prefix=prefix)
 
 
 def column_schema_frame(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:

@@ -50,13 +50,13 @@ def outlier_stats(df: DataFrame, summary: DataFrame | None = None) -> DataFrame:
         .join(F.broadcast(medians), "position")
         .select("position", "column_name", F.abs(F.col("value") - F.col("median")).alias("value"))
     )
-    mad = _dev_quantile(dev, df.count())
+    mad = _dev_quantile(dev)
     return base.join(mad, "position", "left")
 
 
-def _dev_quantile(dev: DataFrame, max_values: int) -> DataFrame:
+def _dev_quantile(dev: DataFrame) -> DataFrame:
     freq = frequency_table(dev, ["position", "column_name"], "value")
-    return grouped_quantiles(freq, ["position", "column_name"], [0.5], max_values=max_values).select(
+    return grouped_quantiles(freq, ["position", "column_name"], [0.5]).select(
         "position", F.col("q0").alias("mad"))
 
 

@@ -14,6 +14,7 @@ from tablescope.operators import (
     coltypes,
     correlation,
     distribution,
+    drift,
     missing,
     multivariate,
     outliers,
@@ -234,3 +235,7 @@ def full_report_job(spark, data_dir):
     from tablescope.sources.storage import run_folder
 
     return report.full_report(_t(spark, data_dir), run_folder(spark, "full_report"))
+
+
+def column_drift_job(spark, data_dir):
+    return drift.column_drift(_t(spark, data_dir), "submitted_at")

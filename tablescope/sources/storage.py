@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
@@ -46,3 +46,11 @@ def stable_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     so a restarted job finds the progress of the one before."""
     digest = hashlib.sha1("\0".join(inputs).encode()).hexdigest()[:16]
     return os.path.join(shared_root(spark), "tablescope", job, digest)
+
+
+def stored(table: DataFrame, job: str) -> DataFrame:
+    """``table`` written to a new shared folder and read back, so that later
+    steps neither compute it again nor depend on the executors that made it."""
+    path = run_folder(table.sparkSession, job)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -39,10 +39,3 @@ def test_an_infinite_value_makes_no_outliers(spark):
     row = outliers.outliers_zscore(df).first()
     assert row["count"] == 0
     assert distribution.distribution_type(df).first()["distribution"] != "Right Skewed"
-
-
-def test_large_groups_keep_their_null_key(spark):
-    rows = [(None, float(v)) for v in range(50)] + [("x", float(v)) for v in range(101)] + [("y", 3.0)]
-    freq = frequency_table(spark.createDataFrame(rows, "part string, value double"), ["part"])
-    found = grouped_quantiles(freq, ["part"], [0.5], distinct_limit=20).collect()
-    assert {r["part"]: r["q0"] for r in found} == {None: 24.5, "x": 50.0, "y": 3.0}

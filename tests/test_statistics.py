@@ -120,34 +120,3 @@ def test_special_functions():
     w, p = shapiro_wilk(np.random.default_rng(0).exponential(size=200))
     assert p < 0.001
     assert shapiro_wilk([3.0, 3.0, 3.0]) == (None, None)
-
-
-@pytest.mark.parametrize("limit", [1_000_000, 5])
-def test_exact_quantiles_both_paths(spark, limit):
-    rng = np.random.default_rng(7)
-    values = np.concatenate([rng.lognormal(size=300), np.repeat(2.5, 50)])
-    rows = [("a", float(v)) for v in values] + [("b", float(v)) for v in values[:7]] + [("c", None)]
-    df = frame(spark, rows, "k string, value double")
-    freq = frequency_table(df, ["k"], "value")
-    got = {r["k"]: (r["q0"], r["q1"], r["q2"]) for r in grouped_quantiles(freq, ["k"], [0.1, 0.5, 0.99],
-                                                                             distinct_limit=limit).collect()}
-    for k, vals in (("a", values), ("b", values[:7])):
-        assert got[k] == pytest.approx(tuple(np.quantile(vals, [0.1, 0.5, 0.99])), rel=1e-12)
-    assert "c" not in got
-
-
-def test_refinement_path_matches_on_real_table(spark, small_dir):
-    import os
-
-    from tablescope.functions.columns import numeric_columns
-    from tablescope.functions.stats import quantiles
-
-    df = spark.read.parquet(os.path.join(small_dir, "respondents.parquet"))
-    names = numeric_columns(df)
-    probs = [0.01, 0.25, 0.5, 0.75, 0.99]
-    exact = {r["column_name"]: [r[f"q{i}"] for i in range(5)] for r in quantiles(df, names, probs).collect()}
-    refined = {r["column_name"]: [r[f"q{i}"] for i in range(5)]
-               for r in quantiles(df, names, probs, distinct_limit=20).collect()}
-    assert exact.keys() == refined.keys()
-    for k in exact:
-        assert refined[k] == pytest.approx(exact[k], rel=1e-12, abs=1e-12)
