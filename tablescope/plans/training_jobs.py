@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.columns import col, is_missing
 from tablescope.operators import evaluation, features, models
-from tablescope.plans import training
+from tablescope.plans import backtest, training
 from tablescope.sources.loading import row_identity
 from tablescope.sources.storage import run_folder
 from tablescope.sources.tables import read_table
@@ -245,3 +245,8 @@ def train_all_targets_job(spark, data_dir):
     return spark.createDataFrame(rows, "table_name string, model_type string, problem_type string, "
                                        "model_used string, n_train long, n_test long, metric_name string, "
                                        "test_score double, cv_mean double")
+
+
+def churn_backtest_job(spark, data_dir):
+    """Each quarter's customers predicted by a model of all quarters before."""
+    return backtest.backtest(read_table(spark, data_dir, "subscribers"), "churn", "Yes", "updated_at")
