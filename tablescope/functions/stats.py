@@ -77,8 +77,32 @@ def column_stats(df: DataFrame, by: Sequence[str] = (), names: Sequence[str] | N
     if not structs:
         return schema.withColumn("n_rows", F.lit(0).cast("long")).limit(0)
     long = df.select(*[col(b) for b in by], F.inline(F.array(*structs)))
+    agg = cell_stats(long, [*by, "position"])
+    numeric = F.col("role") == "numeric"
+    if by:
+        every = agg.join(F.broadcast(schema), "position")
+    else:  # a table without rows still has its columns
+        every = schema.join(agg, "position", "left").fillna(0, subset=["n_rows", "missing", "n"])
+    return every.select(
+        *[col(b) for b in by],
+        "position",
+        "column_name",
+        "spark_type",
+        "role",
+        "n_rows",
+        (F.col("n_rows") - F.col("missing")).alias("non_null"),
+        "missing",
+        F.when(numeric, F.col("n")).alias("n"),
+        "mean", "std", "variance", "sd_pop", "min", "max", "g1", "g2",
+        "has_negative", "has_zero", "is_integer", "min_length", "max_length", "text_bytes",
+    )
+
+
+def cell_stats(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Statistics per key of cells that hold a number ``x`` or a text ``t``, or
+    nothing and then a true ``m``; named as :func:`column_stats` names them."""
     x, t = F.col("x"), F.col("t")
-    agg = long.groupBy(*[col(b) for b in by], "position").agg(
+    agg = cells.groupBy(*[col(k) for k in keys]).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if("m").alias("missing"),
         F.count(x).alias("n"),
@@ -95,31 +119,10 @@ def column_stats(df: DataFrame, by: Sequence[str] = (), names: Sequence[str] | N
         F.max(F.char_length(t)).alias("max_length"),
         F.sum(F.octet_length(t)).cast("long").alias("text_bytes"),
     )
-    numeric = F.col("role") == "numeric"
     nd = F.col("n").cast("double")
     # sample variance from the population one: one central-moment buffer per column
     variance = F.when(F.col("n") >= 2, F.col("_m2") * nd / (nd - 1))
-    if by:
-        every = agg.join(F.broadcast(schema), "position")
-    else:  # a table without rows still has its columns
-        every = schema.join(agg, "position", "left").fillna(0, subset=["n_rows", "missing", "n"])
-    return every.select(
-        *[col(b) for b in by],
-        "position",
-        "column_name",
-        "spark_type",
-        "role",
-        "n_rows",
-        (F.col("n_rows") - F.col("missing")).alias("non_null"),
-        "missing",
-        F.when(numeric, F.col("n")).alias("n"),
-        "mean",
-        F.sqrt(variance).alias("std"),
-        variance.alias("variance"),
-        F.sqrt(F.col("_m2")).alias("sd_pop"),
-        "min", "max", "g1", "g2",
-        "has_negative", "has_zero", "is_integer", "min_length", "max_length", "text_bytes",
-    )
+    return agg.withColumns({"variance": variance, "std": F.sqrt(variance), "sd_pop": F.sqrt("_m2")}).drop("_m2")
 
 
 def corrected_skewness(n: Column, g1: Column, constant: Column) -> Column:

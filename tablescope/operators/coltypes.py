@@ -117,12 +117,13 @@ def sample_values(df: DataFrame, order_by: Sequence[str], k: int = 5) -> DataFra
     )
 
 
-def numeric_flags(df: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+def numeric_flags(df: DataFrame, stats: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     stats = stats if stats is not None else column_stats(df, names=numeric_columns(df))
     return (
         stats.where(F.col("role") == "numeric")
         .orderBy("position")
         .select(
+            *by,
             "column_name",
             F.coalesce("has_negative", F.lit(False)).alias("has_negative"),
             F.coalesce("has_zero", F.lit(False)).alias("has_zero"),
@@ -131,12 +132,12 @@ def numeric_flags(df: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     )
 
 
-def string_lengths(df: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+def string_lengths(df: DataFrame, stats: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     stats = stats if stats is not None else column_stats(df, names=non_numeric_columns(df))
     return (
         stats.where(F.col("role").isin("categorical", "temporal"))
         .orderBy("position")
-        .select("column_name", F.col("min_length").cast("int"), F.col("max_length").cast("int"))
+        .select(*by, "column_name", F.col("min_length").cast("int"), F.col("max_length").cast("int"))
     )
 
 

@@ -11,6 +11,8 @@ test is exact, unlike a variance that merged partial sums leave at 1e-32.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -89,29 +91,57 @@ def pair_moments(df: DataFrame, names: list[str] | None = None, complete_rows: b
     means = values.agg(*[F.avg(f"v{k}").alias(f"m{k}") for k in range(len(names))]).first()
     shift = [float(means[f"m{k}"]) if means[f"m{k}"] is not None else 0.0 for k in range(len(names))]
     partials = values.mapInPandas(_gram_partials(len(names), shift), _PARTIAL_SCHEMA)
-    total = partials.groupBy("i", "j").agg(
+    total = _added_up(partials, ["i", "j"])
+    labels = df.sparkSession.createDataFrame(list(enumerate(names)), "k int, name string")
+    first = labels.select(F.col("k").alias("i"), F.col("name").alias("feature1"))
+    second = labels.select(F.col("k").alias("j"), F.col("name").alias("feature2"))
+    # Every pair of the schema, whether or not a row holds both values.
+    pairs = first.join(F.broadcast(second), F.col("i") <= F.col("j"))
+    return _with_moments(pairs.join(F.broadcast(total), ["i", "j"], "left"), [])
+
+
+def grouped_pair_moments(rows: DataFrame, columns: DataFrame, key: str) -> DataFrame:
+    """:func:`pair_moments` of many tables at once, with their ``key``.
+
+    ``rows`` holds ``key`` and ``numbers``, one array per row with a number or
+    null for each numeric column, centred on the column's mean; ``columns`` holds
+    ``key, i, name``.  Tasks fold rows into sums per table and batch.
+    """
+    kind = rows.schema[key].dataType.simpleString()
+
+    def partial(batches):
+        for batch in batches:
+            for table, found in batch.groupby(key):
+                numbers = pd.DataFrame(np.array(found["numbers"].tolist(), dtype=float))
+                for sums in _gram_partials(numbers.shape[1], [0.0] * numbers.shape[1])(iter([numbers])):
+                    yield sums.assign(**{key: table})[[key, *sums.columns]]
+
+    total = _added_up(rows.mapInPandas(partial, f"{key} {kind}, {_PARTIAL_SCHEMA}"), [key, "i", "j"])
+    first = columns.select(key, "i", F.col("name").alias("feature1"))
+    second = columns.select(key, F.col("i").alias("j"), F.col("name").alias("feature2"))
+    pairs = first.join(second, key).where(F.col("i") <= F.col("j"))
+    return _with_moments(pairs.join(total, [key, "i", "j"], "left"), [key])
+
+
+def _added_up(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return partials.groupBy(*keys).agg(
         F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"), F.sum("sxx").alias("sxx"),
         F.sum("syy").alias("syy"), F.sum("sxy").alias("sxy"), F.min("minx").alias("minx"),
         F.max("maxx").alias("maxx"), F.min("miny").alias("miny"), F.max("maxy").alias("maxy"),
     )
+
+
+def _with_moments(sums: DataFrame, by: Sequence[str]) -> DataFrame:
     n = F.expr("nullif(double(n), 0)")
     cov = (F.col("sxy") - F.col("sx") * F.col("sy") / n) / n
     var1 = F.greatest(F.lit(0.0), (F.col("sxx") - F.col("sx") * F.col("sx") / n) / n)
     var2 = F.greatest(F.lit(0.0), (F.col("syy") - F.col("sy") * F.col("sy") / n) / n)
-    labels = df.sparkSession.createDataFrame(list(enumerate(names)), "k int, name string")
-    first = labels.select(F.col("k").alias("i"), F.col("name").alias("feature1"))
-    second = labels.select(F.col("k").alias("j"), F.col("name").alias("feature2"))
-    # Every pair of the schema, whether or not a row holds both values.
-    return (
-        first.join(F.broadcast(second), F.col("i") <= F.col("j"))
-        .join(F.broadcast(total), ["i", "j"], "left")
-        .select(
-            "i", "j", "feature1", "feature2", F.coalesce("n", F.lit(0)).alias("n"),
-            F.when(n.isNotNull(), cov).alias("cov"), F.when(n.isNotNull(), var1).alias("var1"),
-            F.when(n.isNotNull(), var2).alias("var2"),
-            F.coalesce(n.isNull() | (F.col("minx") == F.col("maxx")), F.lit(True)).alias("const1"),
-            F.coalesce(n.isNull() | (F.col("miny") == F.col("maxy")), F.lit(True)).alias("const2"),
-        )
+    return sums.select(
+        *by, "i", "j", "feature1", "feature2", F.coalesce("n", F.lit(0)).alias("n"),
+        F.when(n.isNotNull(), cov).alias("cov"), F.when(n.isNotNull(), var1).alias("var1"),
+        F.when(n.isNotNull(), var2).alias("var2"),
+        F.coalesce(n.isNull() | (F.col("minx") == F.col("maxx")), F.lit(True)).alias("const1"),
+        F.coalesce(n.isNull() | (F.col("miny") == F.col("maxy")), F.lit(True)).alias("const2"),
     )
 
 
@@ -122,11 +152,11 @@ def pearson(moments: DataFrame) -> Column:
     return F.when(defined, r)
 
 
-def correlations(df: DataFrame, moments: DataFrame | None = None) -> DataFrame:
+def correlations(df: DataFrame, moments: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """``(i, j, feature1, feature2, n, r_raw, correlation)`` for pairs i <= j."""
     moments = moments if moments is not None else pair_moments(df)
     return moments.select(
-        "i", "j", "feature1", "feature2", "n", pearson(moments).alias("r_raw")
+        *by, "i", "j", "feature1", "feature2", "n", pearson(moments).alias("r_raw")
     ).withColumn("correlation", F.bround("r_raw", 3))
 
 
@@ -135,13 +165,17 @@ def correlation_matrix(df: DataFrame, corr: DataFrame | None = None) -> DataFram
     if len(numeric_columns(df)) < 2:
         return df.sparkSession.createDataFrame(
             [], "feature1 string, feature2 string, correlation double, r_raw double")
-    corr = corr if corr is not None else correlations(df)
-    upper = corr.select("i", "j", "feature1", "feature2", "correlation", "r_raw")
+    return both_ways(corr if corr is not None else correlations(df))
+
+
+def both_ways(corr: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The whole matrix from its upper half."""
+    upper = corr.select(*by, "i", "j", "feature1", "feature2", "correlation", "r_raw")
     lower = corr.where(F.col("i") != F.col("j")).select(
-        F.col("j").alias("i"), F.col("i").alias("j"), F.col("feature2").alias("feature1"),
+        *by, F.col("j").alias("i"), F.col("i").alias("j"), F.col("feature2").alias("feature1"),
         F.col("feature1").alias("feature2"), "correlation", "r_raw",
     )
-    return upper.unionByName(lower).orderBy("i", "j").select("feature1", "feature2", "correlation", "r_raw")
+    return upper.unionByName(lower).orderBy("i", "j").select(*by, "feature1", "feature2", "correlation", "r_raw")
 
 
 def strength(value: Column) -> Column:
@@ -152,29 +186,29 @@ def strength(value: Column) -> Column:
     return expr.otherwise(F.lit("Very Weak"))
 
 
-def _ranked_pairs(corr: DataFrame, cond: Column, k: int) -> DataFrame:
-    w = Window.orderBy(F.desc(F.abs("correlation")), "i", "j")
+def _ranked_pairs(corr: DataFrame, cond: Column, k: int, by: Sequence[str]) -> DataFrame:
+    w = Window.partitionBy(*by).orderBy(F.desc(F.abs("correlation")), "i", "j")
     return (
         corr.where((F.col("i") < F.col("j")) & F.col("correlation").isNotNull() & cond)
         .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .orderBy("rank")
-        .select(F.col("rank").cast("int"), "feature1", "feature2", "correlation",
+        .select(*by, F.col("rank").cast("int"), "feature1", "feature2", "correlation",
                 strength(F.col("correlation")).alias("strength"))
     )
 
 
-def high_correlations(df: DataFrame, corr: DataFrame | None = None, k: int = 20) -> DataFrame:
+def high_correlations(df: DataFrame, corr: DataFrame | None = None, k: int = 20, by: Sequence[str] = ()) -> DataFrame:
     """Pairs with rounded abs(r) > 0.7, top ``k``."""
     corr = corr if corr is not None else correlations(df)
-    return _ranked_pairs(corr, F.abs("correlation") > HIGH_LIMIT, k)
+    return _ranked_pairs(corr, F.abs("correlation") > HIGH_LIMIT, k, by)
 
 
-def moderate_correlations(df: DataFrame, corr: DataFrame | None = None, k: int = 20) -> DataFrame:
+def moderate_correlations(df: DataFrame, corr: DataFrame | None = None, k: int = 20, by: Sequence[str] = ()) -> DataFrame:
     """Pairs with 0.5 < rounded abs(r) <= 0.7, top ``k``."""
     corr = corr if corr is not None else correlations(df)
     a = F.abs("correlation")
-    return _ranked_pairs(corr, (a > MODERATE_LIMIT) & (a <= HIGH_LIMIT), k)
+    return _ranked_pairs(corr, (a > MODERATE_LIMIT) & (a <= HIGH_LIMIT), k, by)
 
 
 def most_correlated_features(df: DataFrame, corr: DataFrame | None = None, k: int = 10) -> DataFrame:

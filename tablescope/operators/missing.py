@@ -7,6 +7,8 @@ statistics pass plus one row-level flag.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +30,10 @@ def missing_pct(missing: Column, n_rows: Column) -> Column:
     return F.try_divide(missing * F.lit(100.0), n_rows.cast("double"))
 
 
-def missing_by_column(df: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+def missing_by_column(df: DataFrame, stats: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     stats = stats if stats is not None else column_stats(df)
     return stats.orderBy("position").select(
-        "column_name", "missing", missing_pct(F.col("missing"), F.col("n_rows")).alias("missing_pct")
+        *by, "column_name", "missing", missing_pct(F.col("missing"), F.col("n_rows")).alias("missing_pct")
     )
 
 

@@ -29,11 +29,11 @@ MODIFIED_Z_LIMIT = 3.5
 MIN_VALUES = 3
 
 
-def iqr_bounds(summary: DataFrame) -> DataFrame:
+def iqr_bounds(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Columns with enough values, with the limits of the IQR rule."""
     iqr = F.col("q75") - F.col("q25")
     return summary.where(F.col("n") >= MIN_VALUES).select(
-        "position", "column_name", "n", "q25", "q75",
+        *by, "position", "column_name", "n", "q25", "q75",
         (F.col("q25") - IQR_FACTOR * iqr).alias("lower"),
         (F.col("q75") + IQR_FACTOR * iqr).alias("upper"),
         "mean", "sd_pop", "median", (F.col("min") == F.col("max")).alias("constant"),
@@ -42,22 +42,17 @@ def iqr_bounds(summary: DataFrame) -> DataFrame:
 
 def outlier_stats(df: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Per column: n, q25, q75, bounds, mean, sd (population), median, mad."""
-    names = numeric_columns(df)
     base = iqr_bounds(summary if summary is not None else numeric_summary(df))
-    medians = base.select("position", "median")
-    dev = (
-        long_values(df, names)
-        .join(F.broadcast(medians), "position")
-        .select("position", "column_name", F.abs(F.col("value") - F.col("median")).alias("value"))
-    )
-    mad = _dev_quantile(dev)
-    return base.join(mad, "position", "left")
+    return with_deviation(F.broadcast(base), long_values(df, numeric_columns(df)), ["position"])
 
 
-def _dev_quantile(dev: DataFrame) -> DataFrame:
-    freq = frequency_table(dev, ["position", "column_name"], "value")
-    return grouped_quantiles(freq, ["position", "column_name"], [0.5]).select(
-        "position", F.col("q0").alias("mad"))
+def with_deviation(base: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``base`` with ``mad``, the median distance of each key's ``values`` from
+    their ``median``."""
+    distance = F.abs(F.col("value") - F.col("median")).alias("value")
+    far = values.join(base.select(*keys, "median"), list(keys)).select(*keys, distance)
+    mad = grouped_quantiles(frequency_table(far, keys), keys, [0.5]).select(*keys, F.col("q0").alias("mad"))
+    return base.join(mad, list(keys), "left")
 
 
 def _z_flag(value: Column) -> Column:
@@ -77,24 +72,29 @@ def _flags(value: Column) -> tuple[Column, Column, Column]:
 def outlier_counts(df: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Per column: the statistics plus iqr, z, modified-z and consensus counts."""
     stats = stats if stats is not None else outlier_stats(df)
-    values = long_values(df, numeric_columns(df)).join(F.broadcast(stats.drop("column_name")), "position")
+    return flag_counts(F.broadcast(stats), long_values(df, numeric_columns(df)), ["position"]).orderBy("position")
+
+
+def flag_counts(stats: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``stats`` with how many of each key's ``values`` every rule flags."""
+    compared = values.select(*keys, "value").join(stats.drop("column_name"), list(keys))
     iqr_flag, z_flag, mz_flag = _flags(F.col("value"))
-    counts = values.groupBy("position").agg(
+    counts = compared.groupBy(*keys).agg(
         F.count_if(iqr_flag).alias("iqr_count"),
         F.count_if(z_flag).alias("z_count"),
         F.count_if(mz_flag).alias("modified_z_count"),
         F.count_if(iqr_flag & z_flag & mz_flag).alias("consensus_count"),
     )
-    return stats.join(counts, "position", "left").orderBy("position")
+    return stats.join(counts, list(keys), "left")
 
 
 def _pct(count: str) -> Column:
     return F.col(count) * 100.0 / F.col("n")
 
 
-def outliers_iqr(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def outliers_iqr(df: DataFrame, counts: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     c = counts if counts is not None else outlier_counts(df)
-    return c.select("column_name", "lower", "upper", F.col("iqr_count").alias("count"), _pct("iqr_count").alias("pct"))
+    return c.select(*by, "column_name", "lower", "upper", F.col("iqr_count").alias("count"), _pct("iqr_count").alias("pct"))
 
 
 def _z_counts(df: DataFrame) -> DataFrame:
@@ -107,21 +107,21 @@ def _z_counts(df: DataFrame) -> DataFrame:
     return stats.join(counts, "position", "left").orderBy("position")
 
 
-def outliers_zscore(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def outliers_zscore(df: DataFrame, counts: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     c = counts if counts is not None else _z_counts(df)
-    return c.select("column_name", "mean", F.col("sd_pop").alias("sd"), F.col("z_count").alias("count"),
+    return c.select(*by, "column_name", "mean", F.col("sd_pop").alias("sd"), F.col("z_count").alias("count"),
                     _pct("z_count").alias("pct"))
 
 
-def outliers_modified_z(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def outliers_modified_z(df: DataFrame, counts: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     c = counts if counts is not None else outlier_counts(df)
-    return c.select("column_name", "median", "mad", F.col("modified_z_count").alias("count"),
+    return c.select(*by, "column_name", "median", "mad", F.col("modified_z_count").alias("count"),
                     _pct("modified_z_count").alias("pct"))
 
 
-def outliers_consensus(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def outliers_consensus(df: DataFrame, counts: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     c = counts if counts is not None else outlier_counts(df)
-    return c.select("column_name", "iqr_count", "z_count", "modified_z_count", "consensus_count")
+    return c.select(*by, "column_name", "iqr_count", "z_count", "modified_z_count", "consensus_count")
 
 
 def outlier_rows(df: DataFrame, id_cols: Sequence[str], stats: DataFrame | None = None) -> DataFrame:

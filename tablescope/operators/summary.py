@@ -105,10 +105,11 @@ def shape_moments(df: DataFrame) -> DataFrame:
     return stats.orderBy("position").select("column_name", "n", "skewness", "kurtosis")
 
 
-def numeric_describe(df: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+def numeric_describe(df: DataFrame, summary: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per numeric column."""
     s = summary if summary is not None else numeric_summary(df)
     return s.orderBy("position").select(
+        *by,
         "column_name",
         F.col("n").alias("count"),
         "mean",
@@ -121,10 +122,11 @@ def numeric_describe(df: DataFrame, summary: DataFrame | None = None) -> DataFra
     )
 
 
-def numeric_moments(df: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+def numeric_moments(df: DataFrame, summary: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Variance, bias-corrected skewness and kurtosis, median, range, IQR and cv."""
     s = summary if summary is not None else numeric_summary(df)
     return s.orderBy("position").select(
+        *by,
         "column_name",
         "n",
         "variance",
@@ -184,11 +186,16 @@ def categorical_counts(df: DataFrame, freq: DataFrame | None = None, by: Sequenc
 
 def categorical_summary(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     counts = counts if counts is not None else categorical_counts(df)
-    cols = column_schema_frame(df, categorical_columns(df))
+    return summary_of_counts(column_schema_frame(df, categorical_columns(df)), counts)
+
+
+def summary_of_counts(columns: DataFrame, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct, most and least frequent values of ``columns``, from their counts."""
     return (
-        cols.join(counts, "position", "left")
+        columns.join(counts, [*by, "position"], "left")
         .orderBy("position")
         .select(
+            *by,
             "column_name",
             F.coalesce("n_unique", F.lit(0)).cast("long").alias("n_unique"),
             "most_frequent",
@@ -224,11 +231,11 @@ def top_values(freq: DataFrame, k: int, keys: Sequence[str] = ("position",)) ->
     return freq.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def top_categories(df: DataFrame, freq: DataFrame | None = None, k: int = 10) -> DataFrame:
+def top_categories(df: DataFrame, freq: DataFrame | None = None, k: int = 10, by: Sequence[str] = ()) -> DataFrame:
     freq = freq if freq is not None else categorical_frequencies(df)
     return (
-        top_values(freq, k)
+        top_values(freq, k, [*by, "position"])
         .orderBy("position", "rank")
-        .select("column_name", F.col("rank").cast("int"), "value", F.col("weight").alias("count"))
+        .select(*by, "column_name", F.col("rank").cast("int"), "value", F.col("weight").alias("count"))
     )
 

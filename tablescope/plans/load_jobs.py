@@ -123,3 +123,9 @@ def profile_uploads_job(spark, data_dir):
 
     folder = stable_folder(spark, "profile_uploads", data_dir)
     return profile_uploads(_t(spark, data_dir, "raw_uploads"), folder)
+
+
+def csv_profile_by_upload_job(spark, data_dir):
+    from tablescope.plans.uploads import csv_profile_by_upload
+
+    return csv_profile_by_upload(_t(spark, data_dir, "raw_uploads"))

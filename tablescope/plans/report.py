@@ -47,9 +47,10 @@ def _value_columns(dtype: T.DataType, c: Column) -> tuple[Column, Column]:
     return F.lit(None).cast("double"), c.cast("string")
 
 
-def stack_section(section: str, df: DataFrame, item: Column | None, item_cols: Sequence[str]) -> DataFrame:
-    """One row per (item, metric) of ``df``; ``item_cols`` are not metrics."""
-    metrics = [f for f in df.schema.fields if f.name not in item_cols]
+def stack_section(section: str, df: DataFrame, item: Column | None, item_cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per (item, metric) of ``df``; ``item_cols`` are not metrics,
+    nor are the leading columns ``by``."""
+    metrics = [f for f in df.schema.fields if f.name not in (*item_cols, *by)]
     structs = []
     for f in metrics:
         num, text = _value_columns(f.dataType, F.col(f"`{f.name}`"))
@@ -57,19 +58,19 @@ def stack_section(section: str, df: DataFrame, item: Column | None, item_cols: S
     item = item if item is not None else F.lit(None).cast("string")
     if not structs:
         return df.sparkSession.createDataFrame([], REPORT_SCHEMA)
-    return df.select(F.lit(section).alias("section"), item.alias("item"), F.inline(F.array(*structs)))
+    return df.select(*by, F.lit(section).alias("section"), item.alias("item"), F.inline(F.array(*structs)))
 
 
-def _by_column(section: str, df: DataFrame) -> DataFrame:
-    return stack_section(section, df, F.col("column_name"), ["column_name"])
+def by_column(section: str, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return stack_section(section, df, F.col("column_name"), ["column_name"], by)
 
 
-def _by_pair(section: str, df: DataFrame) -> DataFrame:
-    return stack_section(section, df, F.concat_ws("|", "feature1", "feature2"), ["feature1", "feature2"])
+def by_pair(section: str, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return stack_section(section, df, F.concat_ws("|", "feature1", "feature2"), ["feature1", "feature2"], by)
 
 
-def _table(section: str, df: DataFrame) -> DataFrame:
-    return stack_section(section, df, None, [])
+def whole_table(section: str, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return stack_section(section, df, None, [], by)
 
 
 class _Shared:
@@ -102,29 +103,29 @@ class _Shared:
 def profile_sections(s: _Shared) -> list[tuple[str, Callable[[], DataFrame]]]:
     df = s.df
     return [
-        ("basic_info", lambda: _table("basic_info", summary.basic_info(df))),
-        ("numeric_describe", lambda: _by_column("numeric_describe", summary.numeric_describe(df, s.numeric))),
-        ("numeric_moments", lambda: _by_column("numeric_moments", summary.numeric_moments(df, s.numeric))),
-        ("categorical_summary", lambda: _by_column("categorical_summary", summary.categorical_summary(df, s.cat_counts))),
+        ("basic_info", lambda: whole_table("basic_info", summary.basic_info(df))),
+        ("numeric_describe", lambda: by_column("numeric_describe", summary.numeric_describe(df, s.numeric))),
+        ("numeric_moments", lambda: by_column("numeric_moments", summary.numeric_moments(df, s.numeric))),
+        ("categorical_summary", lambda: by_column("categorical_summary", summary.categorical_summary(df, s.cat_counts))),
         ("top_categories", lambda: stack_section(
             "top_categories", summary.top_categories(df, s.cat_freq),
             F.concat(F.col("column_name"), F.lit("#"), F.col("rank").cast("string")), ["column_name", "rank"])),
-        ("missing_by_column", lambda: _by_column("missing_by_column", missing.missing_by_column(df, s.stats))),
-        ("missing_totals", lambda: _table("missing_totals", missing.missing_totals(df, s.stats))),
-        ("column_details", lambda: _by_column("column_details", coltypes.column_details(df, s.distinct))),
-        ("numeric_flags", lambda: _by_column("numeric_flags", coltypes.numeric_flags(df, s.stats))),
-        ("string_lengths", lambda: _by_column("string_lengths", coltypes.string_lengths(df, s.stats))),
-        ("correlation_matrix", lambda: _by_pair("correlation_matrix", correlation.correlation_matrix(df, s.corr))),
-        ("high_correlations", lambda: _by_pair("high_correlations", correlation.high_correlations(df, s.corr))),
-        ("moderate_correlations", lambda: _by_pair("moderate_correlations",
+        ("missing_by_column", lambda: by_column("missing_by_column", missing.missing_by_column(df, s.stats))),
+        ("missing_totals", lambda: whole_table("missing_totals", missing.missing_totals(df, s.stats))),
+        ("column_details", lambda: by_column("column_details", coltypes.column_details(df, s.distinct))),
+        ("numeric_flags", lambda: by_column("numeric_flags", coltypes.numeric_flags(df, s.stats))),
+        ("string_lengths", lambda: by_column("string_lengths", coltypes.string_lengths(df, s.stats))),
+        ("correlation_matrix", lambda: by_pair("correlation_matrix", correlation.correlation_matrix(df, s.corr))),
+        ("high_correlations", lambda: by_pair("high_correlations", correlation.high_correlations(df, s.corr))),
+        ("moderate_correlations", lambda: by_pair("moderate_correlations",
                                                    correlation.moderate_correlations(df, s.corr))),
-        ("quality_report", lambda: _table("quality_report", quality.quality_report(
+        ("quality_report", lambda: whole_table("quality_report", quality.quality_report(
             df, quality.quality_scores(df, stats=s.stats)))),
-        ("outliers_iqr", lambda: _by_column("outliers_iqr", outliers.outliers_iqr(df, s.outlier_counts))),
-        ("outliers_zscore", lambda: _by_column("outliers_zscore", outliers.outliers_zscore(df, s.outlier_counts))),
-        ("outliers_modified_z", lambda: _by_column("outliers_modified_z",
+        ("outliers_iqr", lambda: by_column("outliers_iqr", outliers.outliers_iqr(df, s.outlier_counts))),
+        ("outliers_zscore", lambda: by_column("outliers_zscore", outliers.outliers_zscore(df, s.outlier_counts))),
+        ("outliers_modified_z", lambda: by_column("outliers_modified_z",
                                                    outliers.outliers_modified_z(df, s.outlier_counts))),
-        ("outliers_consensus", lambda: _by_column("outliers_consensus",
+        ("outliers_consensus", lambda: by_column("outliers_consensus",
                                                   outliers.outliers_consensus(df, s.outlier_counts))),
     ]
 
@@ -133,21 +134,21 @@ def extended_sections(s: _Shared) -> list[tuple[str, Callable[[], DataFrame]]]:
     df = s.df
     moments = summary.numeric_moments(df, s.numeric)
     return [
-        ("normality_test", lambda: _by_column("normality_test", distribution.normality_test(df, []))),
-        ("modality", lambda: _by_column("modality", distribution.modality(df))),
-        ("distribution_type", lambda: _by_column("distribution_type", distribution.distribution_type(df, moments))),
-        ("correlation_significance", lambda: _by_pair("correlation_significance",
+        ("normality_test", lambda: by_column("normality_test", distribution.normality_test(df, []))),
+        ("modality", lambda: by_column("modality", distribution.modality(df))),
+        ("distribution_type", lambda: by_column("distribution_type", distribution.distribution_type(df, moments))),
+        ("correlation_significance", lambda: by_pair("correlation_significance",
                                                       correlation.correlation_significance(df, s.corr))),
         ("pca_variance", lambda: stack_section("pca_variance", multivariate.pca_variance(df),
                                                F.col("component").cast("string"), ["component"])),
-        ("vif", lambda: _by_column("vif", multivariate.vif(df))),
-        ("date_columns", lambda: _by_column("date_columns", coltypes.date_columns(df))),
-        ("date_range", lambda: _table("date_range", coltypes.date_range(df))),
-        ("constant_columns", lambda: _by_column("constant_columns", patterns.constant_columns(df, s.distinct))),
-        ("skewed_columns", lambda: _by_column("skewed_columns", patterns.skewed_columns(df, moments))),
-        ("high_cardinality_columns", lambda: _by_column("high_cardinality_columns",
+        ("vif", lambda: by_column("vif", multivariate.vif(df))),
+        ("date_columns", lambda: by_column("date_columns", coltypes.date_columns(df))),
+        ("date_range", lambda: whole_table("date_range", coltypes.date_range(df))),
+        ("constant_columns", lambda: by_column("constant_columns", patterns.constant_columns(df, s.distinct))),
+        ("skewed_columns", lambda: by_column("skewed_columns", patterns.skewed_columns(df, moments))),
+        ("high_cardinality_columns", lambda: by_column("high_cardinality_columns",
                                                         patterns.high_cardinality_columns(df, s.distinct))),
-        ("column_roles", lambda: _by_column("column_roles", coltypes.column_roles(df))),
+        ("column_roles", lambda: by_column("column_roles", coltypes.column_roles(df))),
     ]
 
 

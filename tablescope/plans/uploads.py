@@ -16,9 +16,8 @@ loses none, and the summary is always recomputed from the same input.
 from __future__ import annotations
 
 import os
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablescope.operators.quality import (
@@ -39,8 +38,9 @@ from tablescope.operators.quality import (
     grade,
 )
 from tablescope.operators.summary import FIXED_WIDTHS
-from tablescope.plans.report import profile_report
+from tablescope.plans.upload_reports import upload_reports
 from tablescope.sources import csv_text
+from tablescope.sources.storage import stored
 
 MAX_FILE_BYTES = 104_857_600
 MAX_ROWS = 1_000_000
@@ -56,13 +56,12 @@ def _contains_any(name, words):
     return cond
 
 
-def upload_summary(raw: DataFrame) -> DataFrame:
-    """One row per upload: file_name, n_rows, n_columns, accepted, reason,
-    completeness, overall, grade."""
-    headers = csv_text.upload_headers(raw)
-    columns = csv_text.header_columns(headers)
-    cells = csv_text.data_cells(raw, headers)
-    types = csv_text.inferred_types(cells, columns)
+SUMMARY = ("upload_id", "file_name", "n_rows", "n_columns", "accepted", "reason", "completeness", "overall", "grade")
+
+
+def upload_scores(raw: DataFrame, headers: DataFrame, cells: DataFrame, types: DataFrame) -> DataFrame:
+    """One row per upload: file_name, n_rows, n_columns, accepted, reason, and
+    for accepted ones the columns of a quality report."""
 
     files = raw.groupBy("upload_id").agg(
         F.first("file_name").alias("file_name"),
@@ -164,45 +163,73 @@ def upload_summary(raw: DataFrame) -> DataFrame:
         F.col("n_columns").cast("long"),
         accepted.alias("accepted"),
         reason.alias("reason"),
-        F.when(accepted, F.bround(completeness, 2)).alias("completeness"),
-        F.when(accepted, F.bround(overall, 2)).alias("overall"),
+        *[
+            F.when(accepted, F.bround(score, 2)).alias(name)
+            for name, score in (
+                ("completeness", completeness), ("uniqueness", uniqueness), ("consistency", consistency),
+                ("validity", validity), ("accuracy", accuracy), ("overall", overall),
+            )
+        ],
         F.when(accepted, grade(overall)).alias("grade"),
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+class Uploads:
+    """All uploads, parsed and stored once for every later pass."""
+
+    def __init__(self, raw: DataFrame):
+        headers = csv_text.upload_headers(raw)
+        self.cells = stored(csv_text.data_cells(raw, headers), "upload_cells")
+        self.types = stored(csv_text.inferred_types(self.cells, csv_text.header_columns(headers)), "upload_types")
+        self.scores = stored(upload_scores(raw, headers, self.cells, self.types), "upload_scores")
+
+    def report(self, uploads: DataFrame) -> DataFrame:
+        """The profile reports of the accepted ones among ``uploads(upload_id)``."""
+        chosen = self.scores.where("accepted").join(uploads, "upload_id", "left_semi")
+        return upload_reports(self.cells, self.types, chosen)
+
+    def previews(self, uploads: DataFrame) -> DataFrame:
+        """``upload_id, value``: the first rows of ``uploads`` as JSON
+        objects of their columns, without those that hold no value."""
+        chosen = self.cells.join(uploads, "upload_id", "left_semi")
+        lines = chosen.select("upload_id", "line_no").distinct()
+        first = Window.partitionBy("upload_id").orderBy("line_no")
+        lines = lines.withColumn("_place", F.row_number().over(first)).where(F.col("_place") <= PREVIEW_ROWS).drop("_place")
+        return csv_text.typed_lines(chosen.join(lines, ["upload_id", "line_no"], "left_semi"), self.types.where("non_null > 0")).drop("line_no")
+
+
+def csv_profile_by_upload(raw: DataFrame) -> DataFrame:
+    """The profile report of every accepted upload, each taken alone as a table:
+    ``upload_id, section, item, metric, value_num, value_text``."""
+    uploads = Uploads(raw)
+    return uploads.report(uploads.scores.select("upload_id"))
 
 
 def profile_uploads(raw: DataFrame, folder: str) -> DataFrame:
     """Summary of every upload; stores a preview and a profile report for each
-    accepted one under ``folder`` (skipping those already stored)."""
+    accepted one under ``folder`` (skipping those already stored).  The number
+    of Spark jobs doesn't depend on the number of uploads."""
     spark = raw.sparkSession
-    summary = upload_summary(raw)
-    # A folder of its own, so that a later run doesn't pull the rows from under
-    # a result that is still in use.
-    summary_dir = os.path.join(folder, "summaries", uuid.uuid4().hex)
-    summary.write.parquet(summary_dir)
-    summary = spark.read.parquet(summary_dir)
-    accepted = [r["upload_id"] for r in summary.where("accepted").select("upload_id").orderBy("upload_id").collect()]
-    if accepted:
-        headers = csv_text.upload_headers(raw)
-        cells = csv_text.data_cells(raw, headers).persist()
-        types = csv_text.inferred_types(cells, csv_text.header_columns(headers)).persist()
-        try:
-            for uid in accepted:
-                report_dir = os.path.join(folder, "reports", f"upload_id={uid}")
-                if _exists(spark, os.path.join(report_dir, "_SUCCESS")):
-                    continue
-                table = csv_text.upload_table(cells, types, uid)
-                empty = types.where((F.col("upload_id") == uid) & (F.col("non_null") == 0)).select("column_name").collect()
-                preview = table.orderBy("line_no").limit(PREVIEW_ROWS).drop(*[r["column_name"] for r in empty])
-                preview.write.mode("overwrite").parquet(os.path.join(folder, "previews", f"upload_id={uid}"))
-                profile_report(table.drop("line_no"), report_dir)
-        finally:
-            cells.unpersist()
-            types.unpersist()
-    return summary
+    uploads = Uploads(raw)
+    reports, done = os.path.join(folder, "reports"), os.path.join(folder, "done")
+    # An upload that came again with other lines is profiled again.
+    content = raw.groupBy("upload_id").agg(F.bit_xor(F.xxhash64("line_no", "line")).alias("content"), F.count("*").alias("lines"))
+    new = content.join(uploads.scores.where("accepted"), "upload_id", "left_semi")
+    if _exists(spark, done):
+        new = new.join(spark.read.schema(new.schema).parquet(done), new.columns, "left_anti")
+    new = stored(new, "new_uploads")
+    if not new.isEmpty():
+        # Each upload has a folder, which a run after a broken one writes again.
+        options = {"partitionOverwriteMode": "dynamic"}
+        for table, name in ((uploads.report(new), reports), (uploads.previews(new), os.path.join(folder, "previews"))):
+            by_upload = table.repartition("upload_id").write.mode("overwrite").options(**options).partitionBy("upload_id")
+            by_upload.json(name) if name == reports else by_upload.text(name)
+        new.write.mode("append").parquet(done)
+    return uploads.scores.select(*SUMMARY)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p)

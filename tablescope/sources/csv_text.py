@@ -154,8 +154,13 @@ def typed_value(value: Column, kind: str) -> Column:
 
 def write_typed_tables(cells: DataFrame, types: DataFrame, folder: str) -> None:
     """Every upload as a typed table of its own, in one job: JSON lines under
-    ``folder/upload_id=...`` with numbers, booleans and text as such, dates kept
-    as text and missing values left out.  :func:`read_typed_table` reads one."""
+    ``folder/upload_id=...``.  :func:`read_typed_table` reads one."""
+    typed_lines(cells, types).select("upload_id", "value").write.partitionBy("upload_id").text(folder)
+
+
+def typed_lines(cells: DataFrame, types: DataFrame) -> DataFrame:
+    """``upload_id, line_no, value``: each line as a JSON object with numbers,
+    booleans and text as such, dates kept as text and missing values left out."""
     value, kind = F.col("value"), F.col("inferred_type")
     quoted = lambda text: F.regexp_extract(F.to_json(F.array(text)), r"(?s)^\[(.*)\]$", 1)
     number = F.when(kind == "bigint", value.try_cast("bigint").cast("string")).when(kind == "double", value.try_cast("double").cast("string"))
@@ -164,7 +169,7 @@ def write_typed_tables(cells: DataFrame, types: DataFrame, folder: str) -> None:
     typed = cells.join(types.select("upload_id", "position", "column_name", "inferred_type"), ["upload_id", "position"])
     rows = typed.groupBy("upload_id", "line_no").agg(F.sort_array(F.collect_list(F.struct("position", field.alias("field")))).alias("fields"))
     line = F.concat(F.lit('{"line_no":'), F.col("line_no"), F.expr("aggregate(fields, '', (s, f) -> concat(s, coalesce(concat(',', f.field), '')))"), F.lit("}"))
-    rows.select("upload_id", line.alias("value")).write.partitionBy("upload_id").text(folder)
+    return rows.select("upload_id", "line_no", line.alias("value"))
 
 
 def read_typed_table(types: DataFrame, folder: str, upload_id: int) -> DataFrame:

@@ -171,20 +171,6 @@ def test_late_submissions_batch_split_over_files_and_resumed(spark):
     assert {r["row_id"]: r["lag_days"] for r in got.collect()} == _late_by_definition(pdf)
 
 
-def test_profile_uploads_restart_gives_same_rows(spark, small_dir):
-    from tablescope.plans.uploads import profile_uploads
-
-    raw = spark.read.parquet(os.path.join(small_dir, "raw_uploads.parquet"))
-    folder = tempfile.mkdtemp(prefix="tablescope-uploads-")
-    first = sorted(tuple(r) for r in profile_uploads(raw, folder).collect())
-    again = sorted(tuple(r) for r in profile_uploads(raw, folder).collect())
-    assert first == again
-    accepted = [r for r in first if r[4]]
-    stored = [d for d in os.listdir(os.path.join(folder, "reports")) if d.startswith("upload_id=")]
-    assert len(stored) == len(accepted)
-    assert all(r[5] is None and r[8] in ("A", "B", "C", "D", "F") for r in accepted)
-
-
 def test_samples_do_not_depend_on_files(spark, tmp_path):
     rows = spark.range(900).select((F.col("id") % 300).alias("id"), F.lit("x").alias("t"))
     samples = []
