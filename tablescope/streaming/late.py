@@ -54,13 +54,11 @@ def run_late_submissions(spark: SparkSession, source_dir: str, file_glob: str, f
     """Runs the stream over every file available now; writes on-time,
     deduplicated rows to ``folder/clean`` and late rows to ``folder/late``,
     and returns the late rows with their watermark and lag in days."""
-    schema = spark.read.parquet(os.path.join(source_dir, file_glob)).schema
-    stream = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    # A table may be one file or a folder of them.  Only a pattern, which braces
+    # make of any name, lets a stream read both.
+    source = os.path.join(source_dir, f"{{{file_glob}}}")
+    schema = spark.read.parquet(source).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     clean_dir = os.path.join(folder, "clean")
     late_dir = os.path.join(folder, "late")
     max_dir = os.path.join(folder, "batch_max")

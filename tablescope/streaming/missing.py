@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import is_missing
+from tablescope.functions.stats import column_schema_frame
 
 
 def missing_counts_stream(stream: DataFrame) -> DataFrame:
@@ -37,13 +38,11 @@ def run_missing_counts(spark: SparkSession, source_dir: str, file_glob: str, fol
     ``folder`` holds ``checkpoint`` (progress and state) and ``result``;
     running again over the same folder resumes where the last run stopped.
     """
-    schema = spark.read.parquet(os.path.join(source_dir, file_glob)).schema
-    stream = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+    # A table may be one file or a folder of them.  Only a pattern, which braces
+    # make of any name, lets a stream read both.
+    source = os.path.join(source_dir, f"{{{file_glob}}}")
+    schema = spark.read.parquet(source).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     result_dir = os.path.join(folder, "result")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -58,7 +57,9 @@ def run_missing_counts(spark: SparkSession, source_dir: str, file_glob: str, fol
         .start()
     )
     query.awaitTermination()
-    result = spark.read.parquet(result_dir)
+    counts = spark.read.schema("position int, missing long, rows_seen long").parquet(result_dir)
+    columns = column_schema_frame(spark.createDataFrame([], schema))
+    result = columns.join(counts, "position", "left").fillna(0, ["missing", "rows_seen"])
     return result.orderBy("position").select(
         "column_name",
         "missing",
