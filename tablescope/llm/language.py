@@ -105,7 +105,8 @@ class Scorer(dict):
 
     def predict(self, text: str | None) -> tuple[str, float]:
         words = _WORD.findall(text.lower()) if text else []
-        if not words or not self.languages:
+        # Fractions and raised digits look like parts of words, but aren't letters.
+        if not self.languages or not any(letter.isalpha() for word in words for letter in word):
             return UNDETERMINED, 0.0
         rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         total = self.scores[rows].sum(axis=0, dtype=np.float64)

@@ -9,9 +9,11 @@ table, tells article text from the rest (after Kohlschütter et al., 2010).
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,15 @@ from ..sources.tables import read_table
 #: named, 1 article); label (1 article text).
 LABELLED = """
   6 1.0   0 0.0   5 1.0   0   0
+  2 1.0   2 1.0   2 1.0   0   0
+  2 1.0   0 0.0  60 0.0   0   0
+  2 1.0   2 1.0  60 0.0   0   0
+  5 0.8   2 1.0  75 0.1   0   0
+  2 1.0  60 0.0   0 0.0   0   0
+  4 1.0  60 0.0   2 1.0   0   0
+  8 0.9  30 0.0  40 0.0   0   0
+ 15 1.0  20 0.1  25 0.0   0   0
+ 11 0.8  45 0.0   0 0.0   0   0
   5 1.0   6 1.0   4 1.0   0   0
   2 1.0   5 1.0  40 0.0   0   0
   8 0.0   2 1.0  60 0.0   0   1
@@ -60,6 +71,11 @@ LABELLED = """
   6 1.0  90 0.1  50 0.0   1   1
   1 0.0  12 1.0   8 0.0   1   1
  10 0.0  60 0.0   0 0.0   1   1
+  3 0.0   0 0.0  60 0.0  -1   0
+  2 0.0   0 0.0   8 0.0  -1   0
+  8 0.9   2 0.0  90 0.0  -1   0
+ 10 0.2  40 0.0  70 0.0  -1   0
+  5 0.0  80 0.0 120 0.0  -1   0
   9 0.0   6 1.0   7 0.0  -1   0
  50 0.0   9 0.0  30 0.0  -1   0
   6 1.0   5 1.0   8 0.0  -1   0
@@ -116,14 +132,34 @@ def _part(tag: str, attributes: str, around: int) -> int:
     return 1 if tag in _ARTICLE else around
 
 
+class _Open(NamedTuple):
+    """An element not yet closed: its name, the page part around it, and, if it
+    stands in a run of inline elements and paragraphs, where that run starts and
+    whether a paragraph is in it."""
+
+    name: str
+    around: int
+    run: int | None
+    paragraph: bool
+
+
+def _without_open_tags(html: str) -> str:
+    """A tag that never ends is text.  Said once, it need not be looked for again
+    at each of them."""
+    end = html.rfind(">") + 1
+    return html[:end] + html[end:].partition("<!--")[0].replace("<", "&lt;")
+
+
 def blocks(html: str) -> list[Block]:
     """Text between block-level tags, in page order.  Elements left open end
-    with the element around them; a paragraph ends where the next block starts."""
+    with the element around them; a paragraph ends where the next block starts.
+    Takes time in proportion to the page, however broken its markup."""
     found: list[Block] = []
-    open_tags: list[tuple[str, int]] = []
+    open_tags: list[_Open] = []
+    names: Counter = Counter()
     pieces: list[str] = []
     linked: list[str] = []
-    part = links = 0
+    part = 0
 
     def end_block() -> None:
         words = unescape("".join(pieces)).split()
@@ -133,10 +169,16 @@ def blocks(html: str) -> list[Block]:
         pieces.clear()
         linked.clear()
 
-    for token in _TOKEN.finditer(html):
+    def close_from(at: int) -> int:
+        around = open_tags[at].around
+        names.subtract(element.name for element in open_tags[at:])
+        del open_tags[at:]
+        return around
+
+    for token in _TOKEN.finditer(_without_open_tags(html)):
         if (text := token["text"]) is not None:
             pieces.append(text)
-            if links:
+            if names["a"]:
                 linked.append(text)
             continue
         if not (tag := token["tag"]):
@@ -148,23 +190,18 @@ def blocks(html: str) -> list[Block]:
         if tag not in _INLINE:
             end_block()
         if token["close"]:
-            at = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
-            if at is not None:
-                part = open_tags[at][1]
-                links -= sum(name == "a" for name, _ in open_tags[at:])
-                del open_tags[at:]
+            if names[tag]:
+                part = close_from(next(i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i].name == tag))
         elif tag not in _VOID:
-            if tag not in _INLINE:
-                at = len(open_tags)
-                while at and (open_tags[at - 1][0] in _INLINE or open_tags[at - 1][0] == "p"):
-                    at -= 1
-                if any(name == "p" for name, _ in open_tags[at:]):
-                    part = open_tags[at][1]
-                    links -= sum(name == "a" for name, _ in open_tags[at:])
-                    del open_tags[at:]
-            open_tags.append((tag, part))
+            last = open_tags[-1] if open_tags else None
+            if tag not in _INLINE and last and last.paragraph:
+                part = close_from(last.run)
+                last = None
+            in_run = tag in _INLINE or tag == "p"
+            run = None if not in_run else last.run if last and last.run is not None else len(open_tags)
+            open_tags.append(_Open(tag, part, run, in_run and (tag == "p" or bool(last and last.paragraph))))
+            names[tag] += 1
             part = _part(tag, token["attributes"], part)
-            links += tag == "a"
     end_block()
     return found
 
@@ -195,17 +232,21 @@ def article_tree():
     return fit_tree(table[:, :-1], table[:, -1])
 
 
+def is_article(row: tuple) -> bool:
+    """The tree's verdict on a block, described as in ``LABELLED``."""
+    node = article_tree()
+    while isinstance(node, tuple):
+        column, limit, low, high = node
+        node = low if row[column] <= limit else high
+    return bool(node)
+
+
 def main_text(html: str | None) -> str:
     """Article text, blocks two line ends apart; empty if there is none."""
     found = blocks(html or "")
     nothing, kept = Block("", 0, 0.0, 0), []
     for before, block, after in zip([nothing, *found], found, [*found[1:], nothing], strict=False):
-        row = (block.words, block.link_share, before.words, before.link_share, after.words, after.link_share, block.part)
-        node = article_tree()
-        while isinstance(node, tuple):
-            column, limit, low, high = node
-            node = low if row[column] <= limit else high
-        if node:
+        if is_article((block.words, block.link_share, before.words, before.link_share, after.words, after.link_share, block.part)):
             kept.append(block.text)
     return "\n\n".join(kept)
 

@@ -19,8 +19,8 @@ def predictions(spark, model, texts):
 
 def test_known_and_unseen_words(spark):
     rows = [(t, "en") for t in ENGLISH] + [(t, "de") for t in GERMAN] + [(None, "en"), ("12", "fr"), ("x", None)]
-    found = predictions(spark, language.train(labelled(spark, rows)), ["the bridge", "Brückenhaus", "THE RIVERS", "", None, "12 !?"])
-    assert [lang for lang, _ in found] == ["en", "de", "en", "und", "und", "und"]
+    found = predictions(spark, language.train(labelled(spark, rows)), ["the bridge", "Brückenhaus", "THE RIVERS", "", None, "12 !?", "½ ² Ⅷ", "½ the"])
+    assert [lang for lang, _ in found] == ["en", "de", "en", "und", "und", "und", "und", "en"]
     assert all(0 <= score <= 1 for _, score in found) and found[0][1] > 0.5
 
 
