@@ -21,6 +21,17 @@ def test_stages_on_odd_rows(spark, documents, prose, odd_texts, tmp_path):
     assert packed.select("doc_id").distinct().count() == len(kept)
 
 
+def test_near_copies_go_whether_or_not_they_have_ids(spark, documents, prose):
+    texts = {i: prose(i, 200) for i in range(1, 6)}
+    near = texts[1].replace(texts[1].split()[100], "other")
+    rows = [(7, near), (1, texts[1]), (None, near), (None, texts[2]), (None, texts[2]), (3, texts[3]), (3, texts[4]), (None, texts[5])]
+    docs = stored(documents(rows), "documents")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    expected = [(1, texts[1]), (3, texts[3]), (3, texts[4]), (None, texts[2]), (None, texts[5])]
+    assert sorted(map(str, ((r["doc_id"], r["text"]) for r in kept.collect()))) == sorted(map(str, expected))
+
+
 def test_empty_corpus(spark, documents, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     documents([]).write.parquet(f"{tmp_path}/documents.parquet")
