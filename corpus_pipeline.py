@@ -38,11 +38,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group,
-    and one of its rows if it is repeated."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    """Keeps one row of each near-duplicate group: the one with the smallest
+    id, and any of them where ids repeat or are missing.  ``docs`` are read from
+    files, whose places tell rows apart."""
+    place = F.shiftright(F.xxhash64("_metadata.file_path"), 1) + F.col("_metadata.row_index")
+    placed = docs.select("*", place.alias("__row"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    groups = simhash.near_duplicates(placed.select(order.alias("doc_id"), "text"))
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id.__row")
+    return placed.join(first, "__row", "left_semi").drop("__row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
