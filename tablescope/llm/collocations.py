@@ -32,7 +32,7 @@ PHRASES_PER_LANGUAGE = 2000
 UNKNOWN_LANGUAGE = "und"
 
 #: Windows that a task sums up before it sends them on.
-_SUMMED_TOGETHER = 2_000_000
+_SUMMED_TOGETHER = 1_000_000
 #: A pair of words that starts one in so many windows is dealt out by its third
 #: word too.  Documents that such pairs are looked for in, about.
 _HOT_SHARE, _HOT_SAMPLE, _SPREAD = 200, 2_000, 64
