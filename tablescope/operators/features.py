@@ -15,6 +15,7 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -274,6 +275,17 @@ def sorted_classes(df: DataFrame, target: str) -> tuple[list[str], str]:
     return values, "string"
 
 
+def number_repeated_names(features: list[Feature]) -> None:
+    """The first feature of a name keeps it; others get '.1', '.2', ..."""
+    taken = {f.name for f in features}
+    seen: set[str] = set()
+    for f in features:
+        if f.name in seen:
+            f.name = next(name for i in count(1) if (name := f"{f.name}.{i}") not in taken)
+            taken.add(f.name)
+        seen.add(f.name)
+
+
 def fit_feature_spec(train: DataFrame, target: str, problem: str, scaled: bool = True,
                      exclude: Sequence[str] = ()) -> FeatureSpec:
     """Learn imputation, encoding, label classes and scaling on ``train``."""
@@ -290,6 +302,7 @@ def fit_feature_spec(train: DataFrame, target: str, problem: str, scaled: bool =
         features += [Feature(name=f"{c}_{v}", source=c, kind="indicator", level=v) for v in kept[1:]]
         if pooled is None or pooled:
             features.append(Feature(name=f"{c}_infrequent", source=c, kind="indicator", pooled=pooled, kept=kept))
+    number_repeated_names(features)
     if problem == "classification":
         classes, class_type = sorted_classes(train, target)
     else:
