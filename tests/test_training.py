@@ -98,3 +98,10 @@ def test_folds_fit_the_delivered_forest(monkeypatch):
     monkeypatch.setattr(models, "LARGE_TRAINING", 100)
     fold = models.base_estimator("random_forest", "regression", 80, forest_rows=120)
     assert (fold.getNumTrees(), fold.getMaxDepth()) == models.LARGE_FOREST
+
+
+def test_forest_passes_fit_the_tasks_of_an_executor():
+    for problem in ("regression", "classification"):
+        forest = models.base_estimator("random_forest", problem, 1_000_000)
+        # Four tasks of an executor hold at most half a gigabyte of split statistics.
+        assert 4 * forest.getMaxMemoryInMB() <= 512
