@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.columns import is_missing
 from tablescope.functions.stats import column_schema_frame
+from tablescope.streaming import table_stream
 
 
 def missing_counts_stream(stream: DataFrame) -> DataFrame:
@@ -32,17 +33,13 @@ def missing_counts_stream(stream: DataFrame) -> DataFrame:
 
 
 def run_missing_counts(spark: SparkSession, source_dir: str, file_glob: str, folder: str,
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int | None = None) -> DataFrame:
     """Runs the stream over every file available now and returns the result.
 
     ``folder`` holds ``checkpoint`` (progress and state) and ``result``;
     running again over the same folder resumes where the last run stopped.
     """
-    # A table may be one file or a folder of them.  Only a pattern, which braces
-    # make of any name, lets a stream read both.
-    source = os.path.join(source_dir, f"{{{file_glob}}}")
-    schema = spark.read.parquet(source).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = table_stream(spark, source_dir, file_glob, files_per_batch)
     result_dir = os.path.join(folder, "result")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -58,7 +55,7 @@ def run_missing_counts(spark: SparkSession, source_dir: str, file_glob: str, fol
     )
     query.awaitTermination()
     counts = spark.read.schema("position int, missing long, rows_seen long").parquet(result_dir)
-    columns = column_schema_frame(spark.createDataFrame([], schema))
+    columns = column_schema_frame(spark.createDataFrame([], stream.schema))
     result = columns.join(counts, "position", "left").fillna(0, ["missing", "rows_seen"])
     return result.orderBy("position").select(
         "column_name",
