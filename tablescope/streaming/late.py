@@ -21,6 +21,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablescope.streaming import table_stream
+
 LATENESS = "30 days"
 LATENESS_DAYS = 30
 
@@ -45,20 +47,16 @@ def flag_late(batch: DataFrame, seen_maxima: DataFrame | None, time_col: str = "
     earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
     marks = maxima.select(
         batch_col, (F.max("max_time").over(earlier) - F.expr(f"INTERVAL {LATENESS}")).alias("watermark"))
-    flagged = batch.join(marks, batch_col)
+    flagged = batch.join(F.broadcast(marks), batch_col)
     return flagged.withColumn("is_late", F.coalesce(F.col(time_col) < F.col("watermark"), F.lit(False)))
 
 
 def run_late_submissions(spark: SparkSession, source_dir: str, file_glob: str, folder: str,
-                         key: str = "row_id", files_per_batch: int = 1) -> DataFrame:
+                         key: str = "row_id", files_per_batch: int | None = None) -> DataFrame:
     """Runs the stream over every file available now; writes on-time,
     deduplicated rows to ``folder/clean`` and late rows to ``folder/late``,
     and returns the late rows with their watermark and lag in days."""
-    # A table may be one file or a folder of them.  Only a pattern, which braces
-    # make of any name, lets a stream read both.
-    source = os.path.join(source_dir, f"{{{file_glob}}}")
-    schema = spark.read.parquet(source).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = table_stream(spark, source_dir, file_glob, files_per_batch)
     clean_dir = os.path.join(folder, "clean")
     late_dir = os.path.join(folder, "late")
     max_dir = os.path.join(folder, "batch_max")
@@ -70,8 +68,10 @@ def run_late_submissions(spark: SparkSession, source_dir: str, file_glob: str, f
         return spark.read.parquet(max_dir).where(F.col("micro_batch") < batch_id).drop("micro_batch")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        flagged = flag_late(batch, seen_maxima(batch_id)).persist()
+        # Kept, or every step below would look up and store the seen keys again.
+        batch = batch.persist()
         try:
+            flagged = flag_late(batch, seen_maxima(batch_id))
             flagged.where(~F.col("is_late")).drop("watermark", "is_late").write.mode("overwrite").parquet(
                 os.path.join(clean_dir, f"micro_batch={batch_id}"))
             flagged.where(F.col("is_late")).select("row_id", "batch_no", "submitted_at", "watermark").write.mode(
@@ -79,7 +79,7 @@ def run_late_submissions(spark: SparkSession, source_dir: str, file_glob: str, f
             batch.groupBy("batch_no").agg(F.max("submitted_at").alias("max_time")).write.mode("overwrite").parquet(
                 os.path.join(max_dir, f"micro_batch={batch_id}"))
         finally:
-            flagged.unpersist()
+            batch.unpersist()
 
     query = (
         stream.dropDuplicates([key])

@@ -1,6 +1,7 @@
 import datetime
 
 from tablescope.plans.stream_jobs import late_submissions_job, stream_missing_by_column_job
+from tablescope.streaming.late import run_late_submissions
 from tablescope.streaming.missing import run_missing_counts
 
 SCHEMA = "row_id long, batch_no long, submitted_at timestamp_ntz, city string"
@@ -36,3 +37,9 @@ def test_small_files_share_a_batch_of_missing_counts(spark, tmp_path):
     source = many_files(spark, tmp_path)
     assert [r["missing"] for r in run_missing_counts(spark, *source).collect()] == [0, 0, 0, 12]
     assert len(list(tmp_path.glob("run/checkpoint/commits/[0-9]*"))) == 1
+
+
+def test_small_files_share_a_batch_of_submissions(spark, tmp_path):
+    source = many_files(spark, tmp_path)
+    assert [r["row_id"] for r in run_late_submissions(spark, *source).collect()] == [11]
+    assert len(list(tmp_path.glob("run/clean/micro_batch=*"))) == 1
