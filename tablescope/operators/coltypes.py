@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,14 +105,15 @@ def column_details(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
 def sample_values(df: DataFrame, order_by: Sequence[str], k: int = 5) -> DataFrame:
     """First ``k`` non-null values of each text column in row order.
 
-    The rank filter is planned as a group limit on each map task before the
-    shuffle, so each column ships at most ``k`` rows per task.
+    Every column is read on its own, so that a task keeps ``k`` rows and never
+    sorts the others.
     """
-    long = long_text(df, string_columns(df), extra=order_by)
-    w = Window.partitionBy("position").orderBy(*[col(c) for c in order_by])
+    order = [col(c) for c in order_by]
+    firsts = [long_text(df, [c], extra=order_by).orderBy(*order).limit(k) for c in string_columns(df)]
+    first = reduce(DataFrame.unionAll, firsts, long_text(df, [], extra=order_by))
+    rank = F.row_number().over(Window.partitionBy("position").orderBy(*order))
     return (
-        long.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") <= k)
+        first.withColumn("_rank", rank)
         .orderBy("position", "_rank")
         .select("column_name", F.col("_rank").cast("int").alias("position"), "value")
     )
