@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tablescope.operators import evaluation, models
@@ -105,3 +106,16 @@ def test_forest_passes_fit_the_tasks_of_an_executor():
         forest = models.base_estimator("random_forest", problem, 1_000_000)
         # Four tasks of an executor hold at most half a gigabyte of split statistics.
         assert 4 * forest.getMaxMemoryInMB() <= 512
+
+
+def test_kernel_features_are_made_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(models, "KERNEL_ROWS", 7)
+    points = [[i / 50, (i % 9) / 9] for i in range(100)]
+    kernel = models.KernelFeatures(points[:40:4], 0.5)
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(points)], "id int, x array<double>").coalesce(1)
+    made = kernel.transform(df.withColumn("features", array_to_vector("x"))).orderBy("id").collect()
+    a, b = made[4]["rff"], made[36]["rff"]
+    gap = sum((u - v) ** 2 for u, v in zip(points[4], points[36]))
+    assert len(made) == 100 and a.dot(b) == pytest.approx(math.exp(-0.5 * gap), abs=0.01)
+    direct = kernel.transform(df.where("id = 99").withColumn("features", array_to_vector("x"))).first()["rff"]
+    assert made[99]["rff"].toArray() == pytest.approx(direct.toArray())
