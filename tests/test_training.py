@@ -119,3 +119,18 @@ def test_kernel_features_are_made_in_small_blocks(spark, monkeypatch):
     assert len(made) == 100 and a.dot(b) == pytest.approx(math.exp(-0.5 * gap), abs=0.01)
     direct = kernel.transform(df.where("id = 99").withColumn("features", array_to_vector("x"))).first()["rff"]
     assert made[99]["rff"].toArray() == pytest.approx(direct.toArray())
+
+
+def test_full_regression_forests_grow_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(models, "FULL_FOREST", (10, 5))
+    points = spark.createDataFrame([(float(i % 30), [float(i % 30), float(i % 7)]) for i in range(90)], "__label double, x array<double>")
+    rows = points.withColumn("features", array_to_vector("x"))
+    forest = models.fit_estimator(models.base_estimator("random_forest", "regression", 90), rows)
+    *parts, _ = forest.stages
+    assert len(parts) > 1 and sum(part.getNumTrees for part in parts) == 10
+    assert len({part.toDebugString.split("\n", 1)[1] for part in parts}) == len(parts)
+    scored = forest.transform(rows)
+    assert scored.columns == [*rows.columns, "prediction"]
+    for r in scored.collect():
+        assert r["prediction"] == pytest.approx(sum(part.predict(r["features"]) for part in parts) / len(parts))
+    assert evaluation.score(scored, "regression", "__label", "prediction") > 0.9
