@@ -3,7 +3,9 @@
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from tablescope.functions.stats import column_by_column, long_values
 from tablescope.operators.quality import quality_trend
 from tablescope.operators.segments import outlier_rows_by_segment
 
@@ -29,6 +31,24 @@ def test_outliers_follow_their_own_segment(spark):
     assert (900, "x", 50.0) in expected
 
 
+def test_rows_stream_past_the_bounds_of_their_segment(spark, capsys):
+    df = spark.range(100).selectExpr("id", "id % 3 part", "double(id) x")
+    outlier_rows_by_segment(df, ["part"], ["id"]).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Sort " not in plan.split("ShuffledHashJoin")[0]
+
+
+def test_a_task_counts_the_values_of_one_column(spark):
+    df = spark.range(100).selectExpr("id", "id * 2 a", "double(id) b").repartition(3)
+    stacked = column_by_column(long_values, df, ["id", "a", "b"])
+    per_task = stacked.groupBy(F.spark_partition_id()).agg(F.count_distinct("position").alias("columns"))
+    assert {r["columns"] for r in per_task.collect()} == {1}
+    assert sorted(stacked.collect()) == sorted(long_values(df, ["id", "a", "b"]).collect())
+    wide = df.select(*[F.col("id").alias(f"c{i}") for i in range(40)])
+    assert column_by_column(long_values, wide, wide.columns).count() == 4000
+    assert column_by_column(long_values, df, []).count() == 0
+
+
 def test_trend_flags_dropped_grades(spark):
     rows = [(1, *[90.0] * 6, "A"), (4, *[80.5] * 6, "B"), (5, *[80.0] * 6, "B"), (9, *[95.0] * 6, "A")]
     names = ["completeness", "uniqueness", "consistency", "validity", "accuracy", "overall"]
