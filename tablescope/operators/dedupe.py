@@ -14,7 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.functions.columns import col
+from tablescope.functions.columns import col, join_on_keys
+
+HASH = "__hash"
 
 
 def row_copies(df: DataFrame) -> DataFrame:
@@ -26,15 +28,14 @@ def duplicate_rows(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``by..., n_rows, n_distinct, duplicates, duplicate_pct`` (one row per group,
     exactly one row for the whole table)."""
     by = list(by)
-    distinct = row_copies(df)
-    if by:
-        agg = distinct.groupBy(*[col(b) for b in by]).agg(
-            F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
-        )
-    else:
-        agg = distinct.agg(
-            F.coalesce(F.sum("copies"), F.lit(0)).alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
-        )
+    groups = [col(b) for b in by]
+    totals = F.coalesce(F.sum("copies"), F.lit(0)).alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
+    hashed = df.withColumn(HASH, F.xxhash64(*[col(c) for c in df.columns]))
+    hashes = hashed.groupBy(*groups, HASH).agg(F.count(F.lit(1)).alias("copies"))
+    single = hashes.where("copies = 1").groupBy(*groups).agg(*totals)
+    repeated = hashes.where("copies > 1").hint("shuffle_hash")
+    compared = row_copies(join_on_keys(hashed, repeated, [*by, HASH], "left_semi")).groupBy(*groups).agg(*totals)
+    agg = single.unionAll(compared).groupBy(*groups).agg(*[F.sum(n).alias(n) for n in ("n_rows", "n_distinct")])
     dup = F.col("n_rows") - F.col("n_distinct")
     return agg.select(
         *by,

@@ -4,6 +4,7 @@ stay exact (checked against pandas) and do not depend on partitioning."""
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tablescope.operators.dedupe import duplicate_rows
 from tablescope.operators.segments import segment_profile
@@ -40,3 +41,17 @@ def test_duplicates_with_a_hot_copy(skewed):
     expected = len(pdf) - len(pdf.drop_duplicates())
     assert r["duplicates"] == expected
     assert duplicate_rows(df.repartition(3)).first()["duplicates"] == expected
+
+
+def test_only_rows_with_a_repeated_hash_are_compared(spark, capsys, monkeypatch):
+    rows = [(None, 1.0), (None, 1.0), (None, float("nan")), ("a", float("nan")), ("a", float("nan")), ("a", -0.0), ("a", 0.0), ("b", None)]
+    df = spark.createDataFrame(rows, "key string, x double")
+    expected = {(None, 3, 2, 1), ("a", 4, 2, 2), ("b", 1, 1, 0)}
+    names = ["key", "n_rows", "n_distinct", "duplicates"]
+    counted = duplicate_rows(df, ["key"]).select(names)
+    assert {tuple(r) for r in counted.collect()} == expected
+    counted.explain()
+    assert "LeftSemi" in capsys.readouterr().out
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(7).cast("long"))
+    assert {tuple(r) for r in duplicate_rows(df, ["key"]).select(names).collect()} == expected
+    assert tuple(duplicate_rows(df.limit(0)).first())[:3] == (0, 0, 0)
