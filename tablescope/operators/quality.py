@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import col, numeric_columns, string_columns
-from tablescope.functions.stats import column_stats, long_text, with_moments, frequency_table
+from tablescope.functions.stats import column_by_column, column_stats, long_text, with_moments, frequency_table
 from tablescope.operators.dedupe import duplicate_rows
 
 # Name keywords of the consistency rules (matched as lower-case substrings):
@@ -134,7 +134,7 @@ def consistency(df: DataFrame, by: Sequence[str] = (), stats: DataFrame | None =
 def case_collisions(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(by..., position, column_name)`` of text columns holding two distinct
     values that differ only by letter case."""
-    freq = frequency_table(long_text(df, string_columns(df), by), [*by, "position", "column_name"])
+    freq = frequency_table(column_by_column(long_text, df, string_columns(df), by), [*by, "position", "column_name"])
     return (
         freq.groupBy(*by, "position", "column_name", F.lower(F.col("value")).alias("_low"))
         .agg(F.count(F.lit(1)).alias("_k"))
