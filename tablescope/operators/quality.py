@@ -131,10 +131,12 @@ def consistency(df: DataFrame, by: Sequence[str] = (), stats: DataFrame | None =
     )
 
 
-def case_collisions(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def case_collisions(df: DataFrame, by: Sequence[str] = (), freq: DataFrame | None = None) -> DataFrame:
     """``(by..., position, column_name)`` of text columns holding two distinct
-    values that differ only by letter case."""
-    freq = frequency_table(column_by_column(long_text, df, string_columns(df), by), [*by, "position", "column_name"])
+    values that differ only by letter case; ``freq`` may hold their frequencies."""
+    if freq is None:
+        text = column_by_column(long_text, df, string_columns(df), by)
+        freq = frequency_table(text, [*by, "position", "column_name"])
     return (
         freq.groupBy(*by, "position", "column_name", F.lower(F.col("value")).alias("_low"))
         .agg(F.count(F.lit(1)).alias("_k"))
@@ -218,7 +220,8 @@ def column_scores(df: DataFrame, by: Sequence[str] = (), stats: DataFrame | None
     )
 
 
-def quality_scores(df: DataFrame, by: Sequence[str] = (), stats: DataFrame | None = None) -> DataFrame:
+def quality_scores(df: DataFrame, by: Sequence[str] = (), stats: DataFrame | None = None,
+                   text_freq: DataFrame | None = None) -> DataFrame:
     """All five parts, unrounded, plus ``overall_raw`` and ``grade`` per group.
 
     Four passes over the table: column statistics, text frequencies (for
@@ -232,7 +235,7 @@ def quality_scores(df: DataFrame, by: Sequence[str] = (), stats: DataFrame | Non
     groups = group_rows(df, by)
     per_group = column_scores(df, by, stats)
     dups = duplicate_rows(df, by).select(*by, "duplicates")
-    hits = case_collisions(df, by).groupBy(*by).agg(
+    hits = case_collisions(df, by, text_freq).groupBy(*by).agg(
         F.count(F.lit(1)).alias("_case"),
         _ordered_names(F.struct(F.col("position"), F.col("column_name").alias("name"))).alias("_case_names"),
     )

@@ -120,7 +120,7 @@ def profile_sections(s: _Shared) -> list[tuple[str, Callable[[], DataFrame]]]:
         ("moderate_correlations", lambda: by_pair("moderate_correlations",
                                                    correlation.moderate_correlations(df, s.corr))),
         ("quality_report", lambda: whole_table("quality_report", quality.quality_report(
-            df, quality.quality_scores(df, stats=s.stats)))),
+            df, quality.quality_scores(df, stats=s.stats, text_freq=s.cat_freq)))),
         ("outliers_iqr", lambda: by_column("outliers_iqr", outliers.outliers_iqr(df, s.outlier_counts))),
         ("outliers_zscore", lambda: by_column("outliers_zscore", outliers.outliers_zscore(df, s.outlier_counts))),
         ("outliers_modified_z", lambda: by_column("outliers_modified_z",

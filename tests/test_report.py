@@ -59,3 +59,12 @@ def test_quality_and_pairs(full, table):
     assert got[(None, "overall")][0] == pytest.approx(q["overall"])
     pairs = correlation.correlation_matrix(table).collect()
     assert len(cells(full, "correlation_matrix")) == 2 * len(pairs)
+
+
+def test_quality_reads_the_text_counts_of_the_report(spark, monkeypatch):
+    df = spark.createDataFrame([("Ulm", "x", True), ("ulm", "y", False), (None, "x", None)], "city string, code string, ok boolean")
+    expected = quality.quality_scores(df).collect()
+    counted = summary.categorical_frequencies(df)
+    monkeypatch.setattr(quality, "long_text", None)
+    assert quality.quality_scores(df, text_freq=counted).collect() == expected
+    assert expected[0]["inconsistent_columns"] == ["city"]
