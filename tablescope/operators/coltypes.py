@@ -34,6 +34,9 @@ DATE_FORMATS = (
 # point and fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
+# Whole numbers below this are told apart as doubles.
+EXACT_INTEGERS = float(1 << 53)
+
 
 def column_roles(df: DataFrame) -> DataFrame:
     """Position, name, Spark type and role of every column, from the schema."""
@@ -80,6 +83,42 @@ def distinct_counts(df: DataFrame, freq: DataFrame | None = None) -> DataFrame:
     ).select("position", "n_unique", F.when(F.col("n_unique") == 1, F.col("_v")).alias("single_value"))
 
 
+def known_distinct_counts(df: DataFrame, stats: DataFrame, numbers: DataFrame, texts: DataFrame) -> DataFrame:
+    """:func:`distinct_counts` from what is known of the table: its
+    :func:`column_stats`, :func:`counted_numbers` and categorical counts.
+
+    Only dates, times and numbers that a double may not tell apart are counted
+    again, and no value is turned into text but a column's only one.
+    """
+    beyond = (F.col("min") <= -EXACT_INTEGERS) | (F.col("max") >= EXACT_INTEGERS)
+    large = {r["column_name"] for r in stats.where(beyond).select("column_name").collect()}
+    numeric, dated, rest = {}, {}, []
+    for i, f in enumerate(df.schema.fields):
+        if isinstance(f.dataType, (T.DateType, T.TimestampNTZType)):
+            dated[i] = f
+        elif role_of(f.dataType) == "numeric" and (
+                is_floating(f.dataType) or not isinstance(f.dataType, T.DecimalType) and f.name not in large):
+            numeric[i] = f
+        elif role_of(f.dataType) != "categorical":
+            rest.append(f.name)
+
+    def of_type(values: DataFrame, fields: dict[int, T.StructField]) -> DataFrame:
+        found = values.where(F.col("position").isin(*fields)).groupBy("position").agg(
+            F.count(F.lit(1)).alias("n_unique"), F.min("value").alias("_v"))
+        text = F.coalesce(*[F.when(F.col("position") == i, F.col("_v").cast(f.dataType).cast("string"))
+                            for i, f in fields.items()])
+        return found.select("position", "n_unique", F.when(F.col("n_unique") == 1, text).alias("single_value"))
+
+    out = texts.select("position", "n_unique", F.when(F.col("n_unique") == 1, F.col("most_frequent")).alias("single_value"))
+    if numeric:
+        out = out.unionAll(of_type(numbers, numeric))
+    if dated:
+        times = [F.struct(F.lit(i).alias("position"), col(f.name).cast("timestamp_ntz").alias("value"))
+                 for i, f in dated.items()]
+        out = out.unionAll(of_type(frequency_table(df.select(F.inline(F.array(*times))), ["position"]), dated))
+    return out.unionAll(distinct_counts(df, distinct_values(df, rest))) if rest else out
+
+
 def column_details(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     counts = counts if counts is not None else distinct_counts(df)
     schema = column_schema_frame(df)
@@ -143,10 +182,14 @@ def string_lengths(df: DataFrame, stats: DataFrame | None = None, by: Sequence[s
     )
 
 
-def text_shapes(df: DataFrame) -> DataFrame:
+def text_shapes(df: DataFrame, freq: DataFrame | None = None) -> DataFrame:
     """Per string column: non-null count and how many values fit each date
-    format and the number pattern; ``(position, column_name, n, fmt0.., num)``."""
-    long = long_text(df, string_columns(df))
+    format and the number pattern; ``(position, column_name, n, fmt0.., num)``.
+    With ``freq``, the columns' frequencies, every distinct value counts once."""
+    if freq is None:
+        long = long_text(df, string_columns(df))
+    else:
+        long = freq.where(F.col("column_name").isin(*string_columns(df)))
     v = F.col("value")
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, (fmt, pattern) in enumerate(DATE_FORMATS):

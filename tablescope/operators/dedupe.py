@@ -14,9 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.functions.columns import col, join_on_keys
+from tablescope.functions.columns import col
+from tablescope.sources.storage import stored
 
 HASH = "__hash"
+# So many repeated hashes are sent to every task; more are shuffled with the rows.
+MAX_SENT_HASHES = 4_000_000
 
 
 def row_copies(df: DataFrame) -> DataFrame:
@@ -26,16 +29,21 @@ def row_copies(df: DataFrame) -> DataFrame:
 
 def duplicate_rows(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``by..., n_rows, n_distinct, duplicates, duplicate_pct`` (one row per group,
-    exactly one row for the whole table)."""
+    exactly one row for the whole table).
+
+    Only hashes are counted for all rows.  Those that occur twice pick the rows
+    that are compared in full, and other rows are never shuffled."""
     by = list(by)
     groups = [col(b) for b in by]
-    totals = F.coalesce(F.sum("copies"), F.lit(0)).alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
     hashed = df.withColumn(HASH, F.xxhash64(*[col(c) for c in df.columns]))
-    hashes = hashed.groupBy(*groups, HASH).agg(F.count(F.lit(1)).alias("copies"))
-    single = hashes.where("copies = 1").groupBy(*groups).agg(*totals)
-    repeated = hashes.where("copies > 1").hint("shuffle_hash")
-    compared = row_copies(join_on_keys(hashed, repeated, [*by, HASH], "left_semi")).groupBy(*groups).agg(*totals)
-    agg = single.unionAll(compared).groupBy(*groups).agg(*[F.sum(n).alias(n) for n in ("n_rows", "n_distinct")])
+    repeated = stored(hashed.groupBy(HASH).count().where("count > 1").select(HASH), "repeated_hashes")
+    how = "broadcast" if repeated.count() <= MAX_SENT_HASHES else "shuffle_hash"
+    compared = row_copies(hashed.join(repeated.hint(how), HASH, "left_semi").drop(HASH))
+    rows = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("n_rows"), F.lit(0).cast("long").alias("again"))
+    again = compared.groupBy(*groups).agg(
+        F.lit(0).cast("long").alias("n_rows"), F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("again"))
+    sums = rows.unionAll(again).groupBy(*groups).agg(F.sum("n_rows").alias("n_rows"), F.sum("again").alias("again"))
+    agg = sums.select(*groups, "n_rows", (F.col("n_rows") - F.col("again")).alias("n_distinct"))
     dup = F.col("n_rows") - F.col("n_distinct")
     return agg.select(
         *by,

@@ -26,12 +26,14 @@ NORMALITY_ALPHA = 0.05
 
 def modality(df: DataFrame, freq: DataFrame | None = None) -> DataFrame:
     freq = freq if freq is not None else numeric_frequencies(df)
-    top = top_values(freq, 3)
+    # Only the counts matter, and few differ: how often each occurs is a small table.
+    alike = freq.groupBy("position", "column_name", "weight").agg(F.count(F.lit(1)).alias("_values"))
+    copies = F.array_repeat("weight", F.least("_values", F.lit(3)).cast("int"))
+    top = top_values(alike.select("position", "column_name", F.explode(copies).alias("weight"), F.lit(0).alias("value")), 3)
     k = top.groupBy("position", "column_name").agg(
-        F.sum("weight").alias("_top_sum"),
         *[F.coalesce(F.max(F.when(F.col("rank") == r, F.col("weight"))), F.lit(0)).alias(f"k{r}") for r in (1, 2, 3)],
     )
-    counts = freq.groupBy("position").agg(F.sum("weight").alias("n"))
+    counts = alike.groupBy("position").agg(F.sum(F.col("weight") * F.col("_values")).alias("n"))
     label = (
         F.when(F.col("k2") > BIMODAL_SHARE * F.col("k1"), F.lit("Bimodal"))
         .when(F.col("k3") > MULTIMODAL_SHARE * F.col("k1"), F.lit("Multimodal"))
@@ -63,19 +65,22 @@ def distribution_type(df: DataFrame, moments: DataFrame | None = None) -> DataFr
     )
 
 
-def normality_test(df: DataFrame, by: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
+def normality_test(df: DataFrame, by: Sequence[str], names: Sequence[str] | None = None,
+                   counted: DataFrame | None = None) -> DataFrame:
     """Shapiro-Wilk test of every numeric column within each group.
 
     Group sizes are counted first; only (group, column) sets with
     3 <= n < 5,000 values are shipped to a grouped pandas function, so no
     task ever holds more than 5,000 values of one set, however skewed the
     groups.  Larger sets are reported untested without moving their values.
+    For a whole table, ``counted`` may hold its :func:`counted_numbers`.
     """
     by = list(by)
     names = list(names) if names is not None else [c for c in numeric_columns(df) if c not in by]
-    long = long_values(df, names, by)
+    long = (long_values(df, names, by) if counted is None else counted).withColumn(
+        "_times", F.lit(1) if counted is None else F.col("weight"))
     keys = [*by, "position", "column_name"]
-    sizes = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_VALUES)
+    sizes = long.groupBy(*keys).agg(F.sum("_times").alias("n")).where(F.col("n") >= MIN_VALUES)
     small = sizes.where(F.col("n") < NORMALITY_MAX_N)
     by_fields = [df.schema[b] for b in by]
     out_schema = T.StructType(
@@ -89,7 +94,7 @@ def normality_test(df: DataFrame, by: Sequence[str], names: Sequence[str] | None
     )
 
     def test(pdf: pd.DataFrame) -> pd.DataFrame:
-        w, p = shapiro_wilk(pdf["value"].to_numpy())
+        w, p = shapiro_wilk(pdf["value"].repeat(pdf["_times"]).to_numpy())
         row = {b: [pdf[b].iloc[0]] for b in by}
         row.update({"position": [int(pdf["position"].iloc[0])], "column_name": [pdf["column_name"].iloc[0]],
                     "w": [w], "p_value": [p]})

@@ -49,14 +49,15 @@ def complete_correlation(df: DataFrame, names: list[str] | None = None):
     return names, n, corr, constant
 
 
-def pca_variance(df: DataFrame) -> DataFrame:
-    """Variance ratio per principal component of the standardised columns."""
+def pca_variance(df: DataFrame, complete=None) -> DataFrame:
+    """Variance ratio per principal component of the standardised columns;
+    ``complete`` may hold the table's :func:`complete_correlation`."""
     spark = df.sparkSession
     schema = "component int, variance_ratio double, cumulative_ratio double, total_ratio double, components_95 int"
     names = numeric_columns(df)
     if len(names) < 2:
         return spark.createDataFrame([], schema)
-    names, n, corr, _ = complete_correlation(df, names)
+    names, n, corr, _ = complete or complete_correlation(df, names)
     if n < 2:
         return spark.createDataFrame([], schema)
     eig = np.sort(np.clip(np.linalg.eigvalsh(corr), 0.0, None))[::-1]
@@ -91,16 +92,17 @@ def _vif_values(corr: np.ndarray) -> np.ndarray:
     return out
 
 
-def vif(df: DataFrame) -> DataFrame:
+def vif(df: DataFrame, complete=None) -> DataFrame:
     """VIF of each non-constant numeric column against the others (with an
     intercept), on complete rows: the diagonal of the inverse correlation
-    matrix; exact collinearity gives infinity."""
+    matrix; exact collinearity gives infinity.  ``complete`` may hold the
+    table's :func:`complete_correlation`."""
     spark = df.sparkSession
     schema = "column_name string, vif double, level string, is_high boolean"
     names = numeric_columns(df)
     if len(names) < 2:
         return spark.createDataFrame([], schema)
-    names, n, corr, constant = complete_correlation(df, names)
+    names, n, corr, constant = complete or complete_correlation(df, names)
     keep = [k for k in range(len(names)) if not constant[k]]
     if n < 2 or len(keep) < 2:
         return spark.createDataFrame([], schema)

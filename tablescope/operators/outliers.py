@@ -2,9 +2,9 @@
 
 Per numeric column with at least 3 present values.  Statistics come from the
 shared passes (one aggregate, exact quartiles, and one more exact median for
-the MAD); flags are then counted in a single pass over the stacked values
-joined to the per-column statistics, which are one row per column and so
-always small enough to broadcast.
+the MAD); flags are then counted in a single pass over the columns' distinct
+values and their frequencies, joined to the per-column statistics, which are
+one row per column and so always small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import numeric_columns
-from tablescope.functions.quantiles import frequency_table, grouped_quantiles
-from tablescope.functions.stats import column_stats, long_values, with_moments
+from tablescope.functions.quantiles import grouped_quantiles
+from tablescope.functions.stats import column_stats, counted_numbers, long_values, with_moments
 from tablescope.operators.summary import numeric_summary
 
 # IQR rule: values beyond 1.5 IQR outside the quartiles.
@@ -40,21 +40,27 @@ def iqr_bounds(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def outlier_stats(df: DataFrame, summary: DataFrame | None = None) -> DataFrame:
-    """Per column: n, q25, q75, bounds, mean, sd (population), median, mad."""
-    base = iqr_bounds(summary if summary is not None else numeric_summary(df))
-    return with_deviation(F.broadcast(base), long_values(df, numeric_columns(df)), ["position"])
+def outlier_stats(df: DataFrame, counted: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    """Per column: n, q25, q75, bounds, mean, sd (population), median, mad, from
+    the table's :func:`counted_numbers`."""
+    base = iqr_bounds(summary if summary is not None else numeric_summary(df, counted=counted))
+    return with_deviation(F.broadcast(base), counted, ["position"])
 
 
 def with_deviation(base: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``base`` with ``mad``, the median distance of each key's ``values`` from
-    their ``median``."""
+    their ``median``.  Values with a ``weight`` count that often."""
     distance = F.abs(F.col("value") - F.col("median")).alias("value")
-    far = values.join(base.select(*keys, "median"), list(keys)).select(*keys, distance)
-    mad = grouped_quantiles(frequency_table(far, keys), keys, [0.5]).select(*keys, F.col("q0").alias("mad"))
+    far = values.join(base.select(*keys, "median"), list(keys)).select(*keys, distance, _weight(values).alias("weight"))
+    freq = far.where(F.col("value").isNotNull()).groupBy(*keys, "value").agg(F.sum("weight").alias("weight"))
+    mad = grouped_quantiles(freq, keys, [0.5]).select(*keys, F.col("q0").alias("mad"))
     return base.join(mad, list(keys), "left")
 
 
+def _weight(values: DataFrame) -> Column:
+    return F.col("weight") if "weight" in values.columns else F.lit(1)
+
+
 def _z_flag(value: Column) -> Column:
     # Infinite values leave scores undefined (NaN), which are not outliers.
     z = F.nanvl(F.try_divide(value - F.col("mean"), F.col("sd_pop")), F.lit(None).cast("double"))
@@ -69,21 +75,22 @@ def _flags(value: Column) -> tuple[Column, Column, Column]:
     return iqr_flag, _z_flag(value), F.coalesce(mz_flag, F.lit(False))
 
 
-def outlier_counts(df: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+def outlier_counts(df: DataFrame, counted: DataFrame | None = None, summary: DataFrame | None = None) -> DataFrame:
     """Per column: the statistics plus iqr, z, modified-z and consensus counts."""
-    stats = stats if stats is not None else outlier_stats(df)
-    return flag_counts(F.broadcast(stats), long_values(df, numeric_columns(df)), ["position"]).orderBy("position")
+    counted = counted if counted is not None else counted_numbers(df, numeric_columns(df))
+    stats = outlier_stats(df, counted, summary)
+    return flag_counts(F.broadcast(stats), counted, ["position"]).orderBy("position")
 
 
 def flag_counts(stats: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``stats`` with how many of each key's ``values`` every rule flags."""
-    compared = values.select(*keys, "value").join(stats.drop("column_name"), list(keys))
+    """``stats`` with how many of each key's ``values`` every rule flags.
+    Values with a ``weight`` count that often."""
+    compared = values.select(*keys, "value", _weight(values).alias("_times")).join(stats.drop("column_name"), list(keys))
     iqr_flag, z_flag, mz_flag = _flags(F.col("value"))
+    flags = {"iqr_count": iqr_flag, "z_count": z_flag, "modified_z_count": mz_flag,
+             "consensus_count": iqr_flag & z_flag & mz_flag}
     counts = compared.groupBy(*keys).agg(
-        F.count_if(iqr_flag).alias("iqr_count"),
-        F.count_if(z_flag).alias("z_count"),
-        F.count_if(mz_flag).alias("modified_z_count"),
-        F.count_if(iqr_flag & z_flag & mz_flag).alias("consensus_count"),
+        *[F.sum(F.when(flag, F.col("_times")).otherwise(0)).cast("long").alias(name) for name, flag in flags.items()]
     )
     return stats.join(counts, list(keys), "left")
 

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablescope.functions.stats import column_stats
+from tablescope.functions.columns import numeric_columns
+from tablescope.functions.stats import column_stats, counted_numbers
 from tablescope.operators import (
     coltypes,
     correlation,
@@ -80,12 +81,13 @@ class _Shared:
         self.df = df
         self.cached: list[DataFrame] = []
         self.stats = self.keep(column_stats(df))
-        self.numeric = self.keep(summary.numeric_summary(df, stats=self.stats))
+        self.counted = counted_numbers(df, numeric_columns(df))
+        self.numeric = self.keep(summary.numeric_summary(df, stats=self.stats, counted=self.counted))
         self.cat_freq = self.keep(summary.categorical_frequencies(df))
         self.cat_counts = self.keep(summary.categorical_counts(df, self.cat_freq))
-        self.distinct = self.keep(coltypes.distinct_counts(df))
+        self.distinct = self.keep(coltypes.known_distinct_counts(df, self.stats, self.counted, self.cat_counts))
         self.corr = self.keep(correlation.correlations(df))
-        self.outlier_counts = self.keep(outliers.outlier_counts(df, outliers.outlier_stats(df, self.numeric)))
+        self.outlier_counts = self.keep(outliers.outlier_counts(df, self.counted, self.numeric))
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """Cache a shared pass and fill the cache now, so the sections that
@@ -133,17 +135,19 @@ def profile_sections(s: _Shared) -> list[tuple[str, Callable[[], DataFrame]]]:
 def extended_sections(s: _Shared) -> list[tuple[str, Callable[[], DataFrame]]]:
     df = s.df
     moments = summary.numeric_moments(df, s.numeric)
+    complete = multivariate.complete_correlation(df)
+    dates = s.keep(coltypes.text_recommendations(df, coltypes.text_shapes(df, s.cat_freq)))
     return [
-        ("normality_test", lambda: by_column("normality_test", distribution.normality_test(df, []))),
-        ("modality", lambda: by_column("modality", distribution.modality(df))),
+        ("normality_test", lambda: by_column("normality_test", distribution.normality_test(df, [], counted=s.counted))),
+        ("modality", lambda: by_column("modality", distribution.modality(df, s.counted))),
         ("distribution_type", lambda: by_column("distribution_type", distribution.distribution_type(df, moments))),
         ("correlation_significance", lambda: by_pair("correlation_significance",
                                                       correlation.correlation_significance(df, s.corr))),
-        ("pca_variance", lambda: stack_section("pca_variance", multivariate.pca_variance(df),
+        ("pca_variance", lambda: stack_section("pca_variance", multivariate.pca_variance(df, complete),
                                                F.col("component").cast("string"), ["component"])),
-        ("vif", lambda: by_column("vif", multivariate.vif(df))),
-        ("date_columns", lambda: by_column("date_columns", coltypes.date_columns(df))),
-        ("date_range", lambda: whole_table("date_range", coltypes.date_range(df))),
+        ("vif", lambda: by_column("vif", multivariate.vif(df, complete))),
+        ("date_columns", lambda: by_column("date_columns", coltypes.date_columns(df, dates))),
+        ("date_range", lambda: whole_table("date_range", coltypes.date_range(df, dates))),
         ("constant_columns", lambda: by_column("constant_columns", patterns.constant_columns(df, s.distinct))),
         ("skewed_columns", lambda: by_column("skewed_columns", patterns.skewed_columns(df, moments))),
         ("high_cardinality_columns", lambda: by_column("high_cardinality_columns",

@@ -1,11 +1,16 @@
 """The long report holds every cell of its sources once, with equal values."""
 
+import datetime
+import decimal
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 
-from tablescope.operators import coltypes, correlation, outliers, quality, summary
+from tablescope.functions import stats
+from tablescope.functions.columns import numeric_columns
+from tablescope.operators import coltypes, correlation, distribution, outliers, quality, summary
 from tablescope.plans import report
 
 
@@ -68,3 +73,32 @@ def test_quality_reads_the_text_counts_of_the_report(spark, monkeypatch):
     monkeypatch.setattr(quality, "long_text", None)
     assert quality.quality_scores(df, text_freq=counted).collect() == expected
     assert expected[0]["inconsistent_columns"] == ["city"]
+
+
+def test_numbers_are_counted_once(spark, monkeypatch):
+    read = Counter()
+    stack = stats.long_values
+
+    def counting(df, names, *args, **kwargs):
+        read.update(names)
+        return stack(df, names, *args, **kwargs)
+
+    for module in (stats, summary, outliers, distribution):
+        monkeypatch.setattr(module, "long_values", counting)
+    df = spark.createDataFrame([(i, i % 3 / 2, str(i)) for i in range(20)], "a long, b double, c string")
+    report.full_report(df, tempfile.mkdtemp(prefix="tablescope-report-"))
+    assert read == {"a": 1, "b": 1}
+
+
+def test_distinct_values_follow_from_the_counts(spark):
+    day, time = datetime.date(2024, 2, 29), datetime.datetime(2024, 2, 29, 12, 30)
+    rows = [
+        (2**53, 7, 0.0, decimal.Decimal("1.10"), day, time, time, "x", True, None),
+        (2**53 + 1, 7, -0.0, decimal.Decimal("1.20"), day, time, None, "X", None, None),
+        (None, None, float("nan"), None, None, None, None, None, True, None),
+    ]
+    df = spark.createDataFrame(rows, "large long, same int, zero float, money decimal(9,2), day date, at timestamp_ntz, "
+                                     "zoned timestamp, word string, flag boolean, empty double")
+    counted = stats.counted_numbers(df, numeric_columns(df))
+    found = coltypes.known_distinct_counts(df, stats.column_stats(df), counted, summary.categorical_counts(df))
+    assert sorted(found.collect()) == sorted(coltypes.distinct_counts(df).collect())

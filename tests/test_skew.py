@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tablescope.operators import dedupe
 from tablescope.operators.dedupe import duplicate_rows
 from tablescope.operators.segments import segment_profile
 
@@ -52,6 +53,8 @@ def test_only_rows_with_a_repeated_hash_are_compared(spark, capsys, monkeypatch)
     assert {tuple(r) for r in counted.collect()} == expected
     counted.explain()
     assert "LeftSemi" in capsys.readouterr().out
+    monkeypatch.setattr(dedupe, "MAX_SENT_HASHES", 0)
+    assert {tuple(r) for r in duplicate_rows(df, ["key"]).select(names).collect()} == expected
     monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(7).cast("long"))
     assert {tuple(r) for r in duplicate_rows(df, ["key"]).select(names).collect()} == expected
     assert tuple(duplicate_rows(df.limit(0)).first())[:3] == (0, 0, 0)
