@@ -134,3 +134,13 @@ def test_full_regression_forests_grow_in_parts(spark, monkeypatch):
     for r in scored.collect():
         assert r["prediction"] == pytest.approx(sum(part.predict(r["features"]) for part in parts) / len(parts))
     assert evaluation.score(scored, "regression", "__label", "prediction") > 0.9
+
+
+def test_a_training_sample_is_drawn_once(spark, monkeypatch):
+    df = spark.createDataFrame([(i, i % 7, i % 2) for i in range(200)], "id long, x long, y long")
+    fitted = []
+    fit = models.fit_model
+    monkeypatch.setattr(models, "fit_model", lambda rows, *rest: fitted.append(rows) or fit(rows, *rest))
+    run = training.train(df, "y", "logistic_regression", ("id",), max_rows=60)
+    assert all("training_sample" in file for file in fitted[0].inputFiles())
+    assert fitted[0].count() == sum(n for _, n, _ in run.cv_scores) == 60
