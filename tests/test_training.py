@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tablescope.operators import evaluation, models
+from tablescope.operators import evaluation, features, models
 from tablescope.plans import training, training_jobs
 
 
@@ -144,3 +144,14 @@ def test_a_training_sample_is_drawn_once(spark, monkeypatch):
     run = training.train(df, "y", "logistic_regression", ("id",), max_rows=60)
     assert all("training_sample" in file for file in fitted[0].inputFiles())
     assert fitted[0].count() == sum(n for _, n, _ in run.cv_scores) == 60
+
+
+def test_features_are_scaled_by_one_aggregate(spark, monkeypatch):
+    df = spark.createDataFrame([(float(i), "ab"[i % 2], 5, i % 3) for i in range(8)] + [(None, "a", 5, 0)], "x double, c string, k int, y int")
+    monkeypatch.setattr(features.F, "stddev_pop", None)
+    spec = features.fit_feature_spec(df, "y", "classification")
+    x = [*range(8), 3.5]
+    found = {f.name: (f.mean, f.scale) for f in spec.features}
+    assert found["x"] == pytest.approx((3.5, math.sqrt(sum((v - 3.5) ** 2 for v in x) / 9)))
+    assert found["c_b"] == pytest.approx((4 / 9, math.sqrt(20) / 9))
+    assert found["k"] == (5.0, 1.0)
